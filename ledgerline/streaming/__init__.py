@@ -1,0 +1 @@
+"""Streaming ledger reports (Structured Streaming)."""
