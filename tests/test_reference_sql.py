@@ -1,0 +1,40 @@
+"""Each query with reference SQL matches DuckDB running that SQL over the same tables."""
+
+from pathlib import Path
+
+import duckdb
+import pytest
+
+import ledgerline
+from ledgerline.plans import tables
+from tests.helpers import assert_same_rows
+
+SQL_DIR = Path(ledgerline.__file__).parent / "sql"
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+TABLES = ("ledger_events", "event_lines", "balance_history")
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{name}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, data_dir, duck, name):
+    expected = duck.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
+    actual = [tuple(r) for r in getattr(tables, name)(spark, str(data_dir / "sf0.01")).collect()]
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["event_volume", "balance_trends", "dlq_error_rate"])
+def test_sorted_queries_keep_their_order(spark, data_dir, duck, name):
+    expected = duck.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
+    actual = [tuple(r) for r in getattr(tables, name)(spark, str(data_dir / "sf0.01")).collect()]
+    if name == "balance_trends":
+        assert [r[0] for r in actual] == [r[0] for r in expected]
+    else:
+        assert [r[:2] for r in actual] == [r[:2] for r in expected]
