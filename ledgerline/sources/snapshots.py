@@ -77,13 +77,13 @@ def latest(table: DataFrame) -> DataFrame:
 def as_of(table: DataFrame, version: int) -> DataFrame:
     """Rows of one version (time travel). A version that does not exist is an error.
 
-    The check is part of the job: computing the result raises when no row has
-    that version, instead of yielding an empty result. ``read_version`` checks
-    a stored table up front.
+    The existence check is a one-row probe pushed down to the version filter,
+    so asking for a missing version raises instead of yielding nothing.
     """
-    present = table.where(F.col(VERSION) == version).select(F.count(F.lit(1))).scalar()
-    guard = F.when(present == 0, F.raise_error(F.lit(f"balance table has no version {version}"))).otherwise(F.lit(True))
-    return table.where(guard & (F.col(VERSION) == version)).select(*BALANCE_COLUMNS)
+    rows = table.where(F.col(VERSION) == version)
+    if not rows.limit(1).collect():
+        raise LookupError(f"balance table has no version {version}")
+    return rows.select(*BALANCE_COLUMNS)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
