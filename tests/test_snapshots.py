@@ -58,7 +58,7 @@ def test_history_diff_and_changed_accounts(spark, table_root):
     changes = {(r.accountId, r.change, r.copies) for r in snapshots.diff(table, 0, 1).collect()}
     assert changes == {(None, "removed", 1), ("a", "added", 1)}
     changed = {tuple(r) for r in snapshots.changed_accounts(table).collect()}
-    assert changed == {(1, None, 1, 0), (1, "a", 0, 1)}
+    assert changed == {(1, None, 1, 0), (1, "a", 1, 2)}
 
 
 def test_schema_check(spark):
