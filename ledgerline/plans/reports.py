@@ -27,32 +27,15 @@ from ledgerline.operators.quality import dlq_error_rate
 from ledgerline.operators.series import DEFAULT_POLICY, SplitPolicy, ledger_series, published_series
 from ledgerline.operators.volume import hourly_counts
 from ledgerline.sources import snapshots
+from ledgerline.sources.datasets import read_latest, write_version
 from ledgerline.sources.events import read_event_files, read_event_log
 
 DATASETS = ("event-volume", "balance-trends", "account-activation", "dlq-error-rate", "overdraft-analysis")
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
-    existing = snapshots.list_versions(spark, path, complete_only=False)
-    return (max(existing) + 1) if existing else 0
-
-
-def _write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    version = _next_version(spark, path)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/{snapshots.VERSION}={version}")
-    return version
-
-
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest complete version of one published dataset."""
-    path = f"{root.rstrip('/')}/{name}"
-    versions = snapshots.list_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no complete version of {name} under {root}")
-    return spark.read.parquet(f"{path}/{snapshots.VERSION}={versions[-1]}")
+    """The newest complete version of one published dataset under ``root``."""
+    return read_latest(spark, f"{root.rstrip('/')}/{name}")
 
 
 def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
@@ -66,17 +49,17 @@ def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
     root = output_root.rstrip("/")
     log = events.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_version(spark, hourly_counts(log), f"{root}/event-volume", "date")
+        write_version(spark, hourly_counts(log), f"{root}/event-volume", "date")
         series = ledger_series(log, policy).rows.select(*BALANCE_COLUMNS, "seq")
         trends_version = snapshots.publish(spark, series, f"{root}/balance-trends", buckets=buckets,
                                            extra_columns=("seq",))
-        _write_version(spark, activation_latency(log).coalesce(1), f"{root}/account-activation")
-        _write_version(spark, dlq_error_rate(log), f"{root}/dlq-error-rate", "date")
+        write_version(spark, activation_latency(log).coalesce(1), f"{root}/account-activation")
+        write_version(spark, dlq_error_rate(log), f"{root}/dlq-error-rate", "date")
     finally:
         log.unpersist()
     published = spark.read.parquet(f"{root}/balance-trends/{snapshots.VERSION}={trends_version}")
     overdrafts = overdraft_from_series(published_series(published.drop("bucket"), policy))
-    _write_version(spark, overdrafts, f"{root}/overdraft-analysis")
+    write_version(spark, overdrafts, f"{root}/overdraft-analysis")
     counts = None
     for name in DATASETS:
         one = read_dataset(spark, root, name).select(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
