@@ -10,10 +10,10 @@ uses:
 * ``first_overdraft`` anchors on the **first** negative balance in ledger
   order, with recovered meaning any later non-negative balance.
 
-All per-account results are map-side combined aggregates. Where a per-account
-value has to meet the account's rows again, the join runs on
-(account, chunk) through ``LedgerSeries.attach`` so that a heavy account is
-spread over many tasks.
+All per-account results are map-side combined aggregates over one pass of
+the ledger series; look-backs run as windows within each (account, chunk)
+and are continued across the chunks of a split account, so a heavy account
+is spread over many tasks and the series is computed once.
 """
 
 from __future__ import annotations
@@ -36,24 +36,31 @@ def _latest_balance():
 
 
 def overdraft_from_series(series: LedgerSeries) -> DataFrame:
-    """The deepest-balance overdraft report from a computed ledger series."""
-    rows = series.rows.where(F.col("accountId").isNotNull())
+    """The deepest-balance overdraft report from a computed ledger series.
+
+    Each row learns the latest time with a non-negative balance strictly
+    before its own time: a range window over its chunk, topped up with the
+    maximum over earlier chunks of a split account. The deepest row carries
+    that value, so the whole report is one aggregate per account.
+    """
     rb = F.col("runningBalance")
-    deepest = (rows.groupBy("accountId")
-               .agg(F.min_by(F.struct(rb.alias("depth"), F.col("ts").alias("at")),
+    non_negative_at = F.when(rb >= 0, F.col("ts"))
+    rows = series.chunk_prefix_max(non_negative_at, "_earlier_chunks")
+    before = (Window.partitionBy("_ak", "_chunk").orderBy(F.unix_micros("ts"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    last_positive = F.greatest(F.max(non_negative_at).over(before), F.col("_earlier_chunks"))
+    deepest = (rows.where(F.col("accountId").isNotNull())
+               .withColumn("_lastPositive", last_positive)
+               .groupBy("accountId")
+               .agg(F.min_by(F.struct(rb.alias("depth"), F.col("ts").alias("at"),
+                                      F.col("_lastPositive").alias("lp")),
                              F.when(rb < 0, F.struct(rb, F.col("seq")))).alias("_deep"),
-                    _latest_balance().alias("latestBalance"))
-               .where(F.col("_deep").isNotNull())
-               .select("accountId", F.col("_deep.depth").alias("maxOverdraftDepth"),
-                       F.col("_deep.at").alias("overdraftStartedAt"), "latestBalance"))
-    anchors = deepest.select("accountId", F.col("overdraftStartedAt").alias("_anchor"))
-    last_positive = (series.attach(anchors)
-                     .where((F.col("runningBalance") >= 0) & (F.col("ts") < F.col("_anchor")))
-                     .groupBy("accountId").agg(F.max("ts").alias("lastPositiveAt")))
-    return (deepest.join(last_positive, "accountId", "inner")
-            .select("accountId", "lastPositiveAt", "overdraftStartedAt",
-                    F.col("maxOverdraftDepth").cast("decimal(30,2)").alias("maxOverdraftDepth"),
-                    rounded_hours_between("lastPositiveAt", "overdraftStartedAt").alias("hoursInOverdraft"),
+                    _latest_balance().alias("latestBalance")))
+    return (deepest.where(F.col("_deep.lp").isNotNull())
+            .select("accountId", F.col("_deep.lp").alias("lastPositiveAt"),
+                    F.col("_deep.at").alias("overdraftStartedAt"),
+                    F.col("_deep.depth").cast("decimal(30,2)").alias("maxOverdraftDepth"),
+                    rounded_hours_between(F.col("_deep.lp"), F.col("_deep.at")).alias("hoursInOverdraft"),
                     "latestBalance",
                     (F.col("latestBalance") >= 0).alias("recovered")))
 
@@ -73,30 +80,34 @@ def first_overdraft(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) ->
     lastPositiveAt is the last non-negative row before it (even at the same
     instant), null if none; depth is the overall minimum; recovered is true
     when any later row is non-negative.
+
+    Rows before the first negative one are non-negative or (only at the
+    start) null, so the row just before it decides lastPositiveAt: each row
+    looks one row back within its chunk, or at the last row of the earlier
+    chunks of a split account.
     """
     series = ledger_series(events, policy)
-    rows = series.rows.where(F.col("accountId").isNotNull())
     rb = F.col("runningBalance")
     seq = F.col("seq")
-    per = (rows.groupBy("accountId")
-           .agg(F.min_by(F.struct(F.col("ts").alias("at"), seq.alias("s")),
+    carried = series.chunk_carry(F.struct(F.col("ts").alias("ts"), rb.alias("rb")), "_carry")
+    within = Window.partitionBy("_ak", "_chunk").orderBy("seq")
+    previous = F.coalesce(F.lag(F.struct(F.col("ts").alias("ts"), rb.alias("rb"))).over(within), F.col("_carry"))
+    per = (carried.where(F.col("accountId").isNotNull())
+           .withColumn("_prev", previous)
+           .groupBy("accountId")
+           .agg(F.min_by(F.struct(F.col("ts").alias("at"), seq.alias("s"),
+                                  F.when(F.col("_prev.rb") >= 0, F.col("_prev.ts")).alias("lp")),
                          F.when(rb < 0, seq)).alias("_first"),
                 F.min(rb).alias("maxOverdraftDepth"),
                 F.max(F.when(rb >= 0, seq)).alias("_lastNonNeg"),
                 _latest_balance().alias("latestBalance"))
-           .where(F.col("_first").isNotNull())
-           .select("accountId", F.col("_first.at").alias("overdraftStartedAt"),
-                   F.col("_first.s").alias("_firstSeq"), "maxOverdraftDepth", "latestBalance",
-                   F.coalesce(F.col("_lastNonNeg") > F.col("_first.s"), F.lit(False)).alias("recovered")))
-    anchors = per.select("accountId", F.col("_firstSeq").alias("_anchor"))
-    before = (series.attach(anchors)
-              .where((rb >= 0) & (seq < F.col("_anchor")))
-              .groupBy("accountId").agg(F.max_by("ts", "seq").alias("lastPositiveAt")))
-    return (per.join(before, "accountId", "left")
-            .select("accountId", "lastPositiveAt", "overdraftStartedAt",
-                    F.col("maxOverdraftDepth").cast("decimal(30,2)").alias("maxOverdraftDepth"),
-                    rounded_hours_between("lastPositiveAt", "overdraftStartedAt").alias("hoursInOverdraft"),
-                    "latestBalance", "recovered")
+           .where(F.col("_first").isNotNull()))
+    return (per.select("accountId", F.col("_first.lp").alias("lastPositiveAt"),
+                       F.col("_first.at").alias("overdraftStartedAt"),
+                       F.col("maxOverdraftDepth").cast("decimal(30,2)").alias("maxOverdraftDepth"),
+                       rounded_hours_between(F.col("_first.lp"), F.col("_first.at")).alias("hoursInOverdraft"),
+                       "latestBalance",
+                       F.coalesce(F.col("_lastNonNeg") > F.col("_first.s"), F.lit(False)).alias("recovered"))
             .orderBy("overdraftStartedAt", "accountId"))
 
 

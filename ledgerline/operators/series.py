@@ -91,17 +91,24 @@ class LedgerSeries:
     rows: DataFrame
     split_chunks: DataFrame
 
-    def attach(self, per_account: DataFrame) -> DataFrame:
-        """Join one-row-per-account values onto every row of those accounts.
+    def split_rows(self) -> DataFrame:
+        """Rows of split accounts only.
 
-        The values are first fanned out to each chunk of a split account, so
-        the join runs on (account, chunk) and no heavy account lands in a
-        single task. Inner join: rows of accounts without a value are dropped.
+        The filter is on a window partition column, so Catalyst moves it below
+        the window to just after the split-list join: branches built on it
+        shuffle only the split accounts' rows.
         """
-        values = per_account.withColumn("_ak", account_key("accountId")).drop("accountId")
-        fanned = (values.join(self.split_chunks, "_ak", "left")
-                  .withColumn("_chunk", F.coalesce(F.col("_chunk"), F.lit(WHOLE_ACCOUNT).cast("long"))))
-        return self.rows.join(fanned, ["_ak", "_chunk"], "inner")
+        return self.rows.where(F.col("_chunk") != WHOLE_ACCOUNT)
+
+    def chunk_prefix_max(self, value: Column, name: str) -> DataFrame:
+        """For each row, the maximum of ``value`` over all earlier chunks of its account.
+
+        Null for whole accounts and for an account's first chunk.
+        """
+        per_chunk = self.split_rows().groupBy("_ak", "_chunk").agg(F.max(value).alias("_v"))
+        earlier = Window.partitionBy("_ak").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        prefix = per_chunk.select("_ak", "_chunk", F.max("_v").over(earlier).alias(name))
+        return self.rows.join(prefix, ["_ak", "_chunk"], "left")
 
     def chunk_carry(self, value: Column, name: str) -> DataFrame:
         """For each row, ``value`` at the last row of all earlier chunks of its account.
@@ -109,8 +116,7 @@ class LedgerSeries:
         Null in an account's first chunk. Used to continue lag-style logic
         across chunk boundaries.
         """
-        last = (self.rows.where(F.col("_chunk") != WHOLE_ACCOUNT)
-                .groupBy("_ak", "_chunk")
+        last = (self.split_rows().groupBy("_ak", "_chunk")
                 .agg(F.max_by(value, F.col("seq")).alias("_last")))
         prev = Window.partitionBy("_ak").orderBy("_chunk")
         carried = last.select("_ak", "_chunk", F.lag("_last").over(prev).alias(name))
