@@ -146,18 +146,14 @@ def daily_money_flow(events: DataFrame) -> DataFrame:
 def top_debits_per_day(events: DataFrame, k: int = 5) -> DataFrame:
     """The k largest debits of each day; ties go to the earlier ts, then smaller eventId.
 
-    Each day's candidates are first cut to k per (day, task) by a ranking
-    window on a day-and-salt partitioning, so no busy day is ranked in one
-    task; the survivors (at most k per salt and day) are ranked again per day.
+    A ranking window with ``rank <= k``: Spark plans a partial window-group
+    limit before the shuffle, so each task sends at most k rows per day and a
+    busy day never lands whole in one task.
     """
-    salts = 64
     order = [F.desc("amount"), F.asc("ts"), F.asc_nulls_last("eventId")]
     cands = (events.where((F.col("eventType") == ACCOUNT_DEBITED) & F.col("date").isNotNull()
                           & F.col("amount").isNotNull())
-             .select("date", "accountId", "eventId", "ts", "amount",
-                     F.pmod(F.xxhash64("eventId", "ts", "accountId", "amount", F.rand(7)), F.lit(salts)).alias("_salt")))
-    local = Window.partitionBy("date", "_salt").orderBy(*order)
-    survivors = cands.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-    final = Window.partitionBy("date").orderBy(*order)
-    return (survivors.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+             .select("date", "accountId", "eventId", "ts", "amount"))
+    ranked = cands.withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(*order)))
+    return (ranked.where(F.col("rank") <= k)
             .select("date", F.col("rank").cast("int"), "accountId", "eventId", "ts", "amount"))

@@ -5,6 +5,10 @@ output root (``<root>/<dataset>/version=N``), visible once Spark's job commit
 writes ``_SUCCESS``. A run that stops midway leaves only an incomplete folder,
 which readers skip; a rerun writes the next version. Nothing is deleted.
 
+The parsed log is read by each report job; Parquet input is scanned column
+by column, and landed JSON Lines are parsed once into a staged Parquet table
+first.
+
 The five reports:
 
 * event-volume: known-type events per UTC day, hour and type (by date)
@@ -16,7 +20,8 @@ The five reports:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,21 +47,18 @@ def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
                     policy: SplitPolicy = DEFAULT_POLICY, buckets: int = 64) -> DataFrame:
     """Build the five reports from parsed events and publish them under ``output_root``.
 
-    The parsed log is persisted once and shared by the report jobs (it is
-    recomputed from its source if an executor is lost), then released.
-    Returns one row per dataset with its row count.
+    ``events`` should be cheap to scan more than once (a Parquet log, or the
+    staged parse of landed files): each report reads only the columns it
+    needs. Returns one row per dataset with its row count.
     """
     root = output_root.rstrip("/")
-    log = events.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_version(spark, hourly_counts(log), f"{root}/event-volume", "date")
-        series = ledger_series(log, policy).rows.select(*BALANCE_COLUMNS, "seq")
-        trends_version = snapshots.publish(spark, series, f"{root}/balance-trends", buckets=buckets,
-                                           extra_columns=("seq",))
-        write_version(spark, activation_latency(log).coalesce(1), f"{root}/account-activation")
-        write_version(spark, dlq_error_rate(log), f"{root}/dlq-error-rate", "date")
-    finally:
-        log.unpersist()
+    log = events
+    write_version(spark, hourly_counts(log), f"{root}/event-volume", "date")
+    series = ledger_series(log, policy).rows.select(*BALANCE_COLUMNS, "seq")
+    trends_version = snapshots.publish(spark, series, f"{root}/balance-trends", buckets=buckets,
+                                       extra_columns=("seq",))
+    write_version(spark, activation_latency(log).coalesce(1), f"{root}/account-activation")
+    write_version(spark, dlq_error_rate(log), f"{root}/dlq-error-rate", "date")
     published = spark.read.parquet(f"{root}/balance-trends/{snapshots.VERSION}={trends_version}")
     overdrafts = overdraft_from_series(published_series(published.drop("bucket"), policy))
     write_version(spark, overdrafts, f"{root}/overdraft-analysis")
@@ -75,5 +77,25 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str,
 
 def run_all_from_landed_files(spark: SparkSession, input_path: str | list[str], output_root: str,
                               policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Read landed JSON Lines files (file, folder or glob) and publish the five reports."""
-    return publish_reports(spark, read_event_files(spark, input_path), output_root, policy)
+    """Read landed JSON Lines files (file, folder or glob) and publish the five reports.
+
+    The JSON is parsed once into a staged Parquet table under the output root
+    (a written table also cuts the lineage, so a lost executor never re-reads
+    the text); the reports then scan that table column by column. The staging
+    folder, made by this run, is removed at the end.
+    """
+    root = output_root.rstrip("/")
+    staging = f"{root}/_staging/events-{uuid.uuid4().hex[:12]}"
+    read_event_files(spark, input_path).drop("ts", "date").write.parquet(staging)
+    try:
+        counts = publish_reports(spark, read_event_log(spark, staging), root, policy)
+    finally:
+        _remove_staging(spark, staging)
+    return counts
+
+
+def _remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created (the published datasets do not read it)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -14,7 +14,8 @@ def ledger_session(master: str | None = None, app_name: str = "ledgerline",
     Times are handled in UTC by the operators themselves; the session zone is
     pinned to UTC only so that displayed timestamps read as UTC. AQE stays on
     so that shuffle partitions are coalesced and skewed joins are split at run
-    time.
+    time, even where splitting costs an extra shuffle after the join (a hot
+    account joined to its per-account values is worth it).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,7 @@ def ledger_session(master: str | None = None, app_name: str = "ledgerline",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
