@@ -20,6 +20,15 @@ def is_known(event_type: Column | str = "eventType") -> Column:
     return F.coalesce(c.isin(*KNOWN_EVENT_TYPES), F.lit(False))
 
 
+def known_type_filter(event_type: str = "eventType") -> Column:
+    """Filter condition for known-type rows.
+
+    A plain IN (null types drop out of a filter anyway), so the condition
+    reaches the Parquet scan as a pushed filter.
+    """
+    return F.col(event_type).isin(*KNOWN_EVENT_TYPES)
+
+
 def signed_delta() -> Column:
     """The balance change of a known-type row, as decimal(20,2).
 

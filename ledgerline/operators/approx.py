@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.events import is_known
+from ledgerline.functions.events import known_type_filter
 from ledgerline.operators.activation import PERCENTILE_COLUMNS, PERCENTILES, first_debit_samples
 from ledgerline.operators.balances import current_balances
 
@@ -76,7 +76,7 @@ def approx_heavy_accounts(events: DataFrame, share: float = 0.01) -> DataFrame:
     total as a scalar subquery over the same counts. Counts are exact, so the
     estimate meets any error bound.
     """
-    counts = (events.where(is_known("eventType") & F.col("accountId").isNotNull())
+    counts = (events.where(known_type_filter() & F.col("accountId").isNotNull())
               .groupBy("accountId").agg(F.count(F.lit(1)).alias("_n")))
     total = counts.select(F.sum("_n")).scalar()
     return (counts.where(F.col("_n") >= F.lit(share) * total)

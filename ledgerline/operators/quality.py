@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.events import (
     ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, KNOWN_EVENT_TYPES,
-    dlq_day, is_known, malformed_reason, percentage,
+    dlq_day, is_known, known_type_filter, malformed_reason, percentage,
 )
 from ledgerline.functions.schema import EVENT_COLUMNS
 from ledgerline.functions.time import epoch_seconds, parse_instant
@@ -61,7 +61,7 @@ def suspicious_amounts(events: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), F.lit("missing"))
               .when(F.col("value") < 0, F.lit("negative"))
               .when((F.col("value") == 0) & (t != ACCOUNT_CREATED), F.lit("zero")))
-    return (events.where(is_known("eventType"))
+    return (events.where(known_type_filter())
             .withColumn("value", value.cast("decimal(18,2)"))
             .withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("eventId", "accountId", "eventType", "occurredAt", "value", "reason"))
@@ -160,7 +160,7 @@ def uncreated_accounts(events: DataFrame) -> DataFrame:
 
     t = F.col("eventType")
     moving = t.isin(ACCOUNT_DEBITED, ACCOUNT_CREDITED)
-    per = (events.where(F.col("accountId").isNotNull() & is_known("eventType"))
+    per = (events.where(F.col("accountId").isNotNull() & known_type_filter())
            .groupBy("accountId")
            .agg(F.count(F.when(t == ACCOUNT_CREATED, 1)).alias("_creations"),
                 F.count(F.when(moving, 1)).alias("movements"),
@@ -190,7 +190,7 @@ def ingestion_lag_by_day(events: DataFrame) -> DataFrame:
     first so the percentile state per day holds distinct lags only.
     """
     ingested = parse_instant("ingestedAt")
-    rows = (events.where(is_known("eventType") & F.col("ts").isNotNull())
+    rows = (events.where(known_type_filter() & F.col("ts").isNotNull())
             .select("date", (epoch_seconds(ingested) - epoch_seconds("ts")).alias("lag"))
             .where(F.col("lag").isNotNull()))
     return rows.groupBy("date").agg(

@@ -35,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.events import ACCOUNT_CREATED, is_known, signed_delta
+from ledgerline.functions.events import ACCOUNT_CREATED, known_type_filter, signed_delta
 from ledgerline.functions.time import epoch_seconds
 
 # Chunk id of an account that is not split, and of the undated rows of a split
@@ -72,7 +72,7 @@ def ledger_order(prefix: str = "") -> list[Column]:
 
 def movements(events: DataFrame) -> DataFrame:
     """Known-type rows reduced to their signed delta, repeated rows kept."""
-    return (events.where(is_known("eventType"))
+    return (events.where(known_type_filter())
             .select("accountId", "ts", "date", "eventType", "eventId",
                     signed_delta().alias("delta"),
                     F.when(F.col("eventType") == ACCOUNT_CREATED, 0).otherwise(1).alias("_kind")))

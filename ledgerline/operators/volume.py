@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.events import (
-    ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, is_known,
+    ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, known_type_filter,
 )
 from ledgerline.functions.time import utc_hour
 
@@ -15,7 +15,7 @@ MONEY = "decimal(38,2)"
 
 def known_events(events: DataFrame) -> DataFrame:
     """Rows of the three known types (exact match)."""
-    return events.where(is_known("eventType"))
+    return events.where(known_type_filter())
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:

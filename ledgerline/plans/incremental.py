@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.events import dlq_day, is_known, malformed_reason
+from ledgerline.functions.events import dlq_day, is_known, known_type_filter, malformed_reason
 from ledgerline.functions.schema import BALANCE_COLUMNS
 from ledgerline.operators.balances import current_balances
 from ledgerline.operators.quality import dlq_error_rate
@@ -23,7 +23,7 @@ EVENT_TIME_COLUMNS = ["eventType", "eventId", "occurredAt", "accountId", "initia
 
 def touched_accounts(batch: DataFrame) -> DataFrame:
     """Account keys (null accounts as one) of the batch's known-type rows."""
-    return batch.where(is_known("eventType")).select(account_key("accountId").alias("_ak")).distinct()
+    return batch.where(known_type_filter()).select(account_key("accountId").alias("_ak")).distinct()
 
 
 def update_balances(previous: DataFrame, log: DataFrame, batch: DataFrame,
