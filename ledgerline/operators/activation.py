@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.events import (
-    ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, percentage,
+    ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, known_type_filter, percentage,
 )
 from ledgerline.functions.time import hours_between
 
@@ -82,7 +82,7 @@ def account_activation(events: DataFrame) -> DataFrame:
     """
     t = F.col("eventType")
     moving = t.isin(ACCOUNT_DEBITED, ACCOUNT_CREDITED)
-    per = (events.where(F.col("accountId").isNotNull() & (moving | (t == ACCOUNT_CREATED)))
+    per = (events.where(F.col("accountId").isNotNull() & known_type_filter())
            .groupBy("accountId")
            .agg(F.max((t == ACCOUNT_CREATED).cast("int")).alias("_created"),
                 F.min(F.when(t == ACCOUNT_CREATED, F.col("ts"))).alias("createdAt"),

@@ -24,11 +24,12 @@ def volume_forecast(events: DataFrame, days: int = 7, weeks: int = 4) -> DataFra
     end = dated.select(F.percentile_approx(hour, 0.999, 10000)).scalar()
     window_hours = weeks * 7 * 24
     history = counts.where((F.col("h") > end - window_hours) & (F.col("h") <= end))
-    grid = (dated.limit(1).select(F.explode(F.sequence(end - window_hours + 1, end)).alias("h"))
+    one_row = events.sparkSession.range(1)
+    grid = (one_row.select(F.explode(F.sequence(end - window_hours + 1, end)).alias("h"))
             .join(history, "h", "left").withColumn("c", F.coalesce(F.col("c"), F.lit(0))))
     by_slot = (grid.groupBy(F.pmod(F.col("h"), F.lit(168)).alias("slot"))
                .agg(F.avg("c").alias("forecastCount"), F.min("c").alias("low"), F.max("c").alias("high")))
-    future = (dated.limit(1).select(F.explode(F.sequence(end + 1, end + days * 24)).alias("h"))
+    future = (one_row.select(F.explode(F.sequence(end + 1, end + days * 24)).alias("h"))
               .withColumn("slot", F.pmod(F.col("h"), F.lit(168))))
     out = future.join(by_slot, "slot", "left")
     start = F.timestamp_seconds(F.col("h") * 3600)

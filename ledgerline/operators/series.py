@@ -46,11 +46,18 @@ UNDATED_CHUNK = -(2 ** 62)
 
 @dataclass(frozen=True)
 class SplitPolicy:
-    """When and how finely heavy accounts are split for per-account windows."""
+    """When and how finely heavy accounts are split for per-account windows.
+
+    An account with more than ``chunk_rows`` rows is split, at most
+    ``max_split_accounts`` of them (the heaviest). Its rows are cut into
+    ``chunk_seconds`` time buckets: one-second buckets keep even a burst of a
+    settlement account to a task-sized chunk, while the chunk table (one row
+    per busy second of a split account) stays far smaller than the rows.
+    """
 
     chunk_rows: int = 1_000_000
     max_split_accounts: int = 10_000
-    chunk_seconds: int = 60
+    chunk_seconds: int = 1
 
 
 DEFAULT_POLICY = SplitPolicy()
@@ -184,8 +191,9 @@ def published_series(balances: DataFrame, policy: SplitPolicy = DEFAULT_POLICY)
     """A ledger series over an already computed balance series.
 
     Uses the series' own ``seq`` when it has one; otherwise the order is ts
-    ascending (nulls first) and, within one instant, the higher balance
-    first, so that the last row of an instant holds its lowest balance.
+    ascending (nulls first) and, within one instant, null balances first and
+    then the higher balance first, so that the last row of an instant holds
+    its lowest balance.
     """
     chunked = chunk_accounts(balances, policy)
     if "seq" in balances.columns:
@@ -193,7 +201,7 @@ def published_series(balances: DataFrame, policy: SplitPolicy = DEFAULT_POLICY)
         chunked = chunked.withColumnRenamed("seq", "_given_seq")
         order = [F.col("_given_seq").asc()]
     else:
-        order = [F.col("ts").asc_nulls_first(), F.col("runningBalance").desc_nulls_last()]
+        order = [F.col("ts").asc_nulls_first(), F.col("runningBalance").desc_nulls_first()]
     totals = running_totals(chunked, order)
     rows = totals.rows
     if "_given_seq" in rows.columns:

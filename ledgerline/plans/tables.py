@@ -120,7 +120,6 @@ def snapshot_schema_check(spark, folder):
 
 def overdraft_from_snapshot(spark, folder):
     """The overdraft report from the newest version of the published balance table."""
-    table = balance_table(spark, folder)
-    snapshots.require_schema(table.drop(snapshots.VERSION), snapshots.latest(table))
-    newest = snapshots.latest(table)
+    newest = snapshots.latest(balance_table(spark, folder))
+    snapshots.require_schema(snapshots.BALANCE_SCHEMA, newest)
     return overdrafts.overdraft_from_series(published_series(newest)).orderBy("overdraftStartedAt", "accountId")
