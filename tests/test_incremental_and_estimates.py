@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import activation, approx, balances, volume
+from ledgerline.operators import activation, approx, balances, overdrafts, volume
 from ledgerline.operators.series import SplitPolicy
 from ledgerline.plans import incremental, tables
 from ledgerline.sources.events import parse_event_lines
@@ -20,10 +20,13 @@ def batch(spark, data_dir):
     return parse_event_lines(tables.lines(spark, str(data_dir / "sf0.01")))
 
 
-def test_split_accounts_give_the_plain_result(log):
-    split = SplitPolicy(chunk_rows=200, max_split_accounts=20, chunk_seconds=6 * 3600)
+@pytest.mark.parametrize("seconds", [1, 6 * 3600])
+def test_split_accounts_give_the_plain_result(log, seconds):
+    split = SplitPolicy(chunk_rows=200, max_split_accounts=20, chunk_seconds=seconds)
     assert balances.balance_trends(log).exceptAll(balances.balance_trends(log, split)).count() == 0
     assert balances.balance_trends(log, split).exceptAll(balances.balance_trends(log)).count() == 0
+    for report in (overdrafts.overdraft_analysis, overdrafts.first_overdraft, overdrafts.overdraft_episodes):
+        assert_same_rows(report(log, split).collect(), report(log).collect())
 
 
 def test_update_balances_equals_full_recompute(log, batch):
