@@ -16,6 +16,7 @@ from ledgerline.functions.events import (
 )
 from ledgerline.functions.schema import EVENT_COLUMNS
 from ledgerline.functions.time import epoch_seconds, parse_instant
+from ledgerline.operators.volume import sorted_calendar_report
 
 MONEY = "decimal(38,2)"
 
@@ -34,10 +35,10 @@ def dlq_error_rate(events: DataFrame) -> DataFrame:
                .where(F.col("_t").isNotNull() | F.col("_b").isNotNull())
                .groupBy(F.coalesce("_t", "_b").alias("date"))
                .agg(F.count("_t").alias("totalEvents"), F.count("_b").alias("dlqEvents")))
-    return (per_day.where(F.col("totalEvents") > 0)
-            .select("date", "totalEvents", "dlqEvents",
-                    percentage(F.col("dlqEvents"), F.col("totalEvents")).alias("errorRatePct"))
-            .orderBy("date"))
+    rates = (per_day.where(F.col("totalEvents") > 0)
+             .select("date", "totalEvents", "dlqEvents",
+                     percentage(F.col("dlqEvents"), F.col("totalEvents")).alias("errorRatePct")))
+    return sorted_calendar_report(rates, "date")
 
 
 def dead_letter_events(events: DataFrame) -> DataFrame:

@@ -25,14 +25,23 @@ def hourly_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("eventCount")))
 
 
+def sorted_calendar_report(report: DataFrame, *order) -> DataFrame:
+    """Sort a report with at most a few rows per calendar hour in one task.
+
+    Such a report is small whatever the size of the log, so one task sorts
+    it without the sampling pass that a range-partitioned global sort needs.
+    """
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def event_volume(events: DataFrame) -> DataFrame:
     """Known-type events per UTC day, hour and type, sorted by date, hour, count.
 
     Only the type is checked: rows with a null account count, and undated
     rows form a (null, null, type) group. Empty hours have no row.
     """
-    return hourly_counts(events).orderBy(
-        F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first(), "eventCount", "eventType")
+    return sorted_calendar_report(hourly_counts(events), F.col("date").asc_nulls_first(),
+                                  F.col("hour").asc_nulls_first(), "eventCount", "eventType")
 
 
 def hourly_volume_rollup(events: DataFrame) -> DataFrame:
