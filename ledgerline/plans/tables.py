@@ -122,4 +122,5 @@ def overdraft_from_snapshot(spark, folder):
     """The overdraft report from the newest version of the published balance table."""
     newest = snapshots.latest(balance_table(spark, folder))
     snapshots.require_schema(snapshots.BALANCE_SCHEMA, newest)
+    newest = snapshots.conform_balances(newest)
     return overdrafts.overdraft_from_series(published_series(newest)).orderBy("overdraftStartedAt", "accountId")

@@ -134,6 +134,15 @@ def require_schema(table_schema, candidate: DataFrame) -> None:
         raise SchemaMismatch(f"candidate columns {cand_types} differ from table columns {table_types}")
 
 
+def conform_balances(df: DataFrame) -> DataFrame:
+    """Take the six balance columns by name and cast them to the balance schema.
+
+    Fails when a column is missing or cannot take its type; extra columns are
+    dropped.
+    """
+    return df.select(*BALANCE_COLUMNS).to(BALANCE_SCHEMA)
+
+
 def account_bucket(buckets: int):
     """The storage bucket of an account: a stable hash, null accounts in their own bucket."""
     return F.when(F.col("accountId").isNull(), F.lit(-1)).otherwise(
@@ -141,20 +150,33 @@ def account_bucket(buckets: int):
 
 
 def publish(spark: SparkSession, series: DataFrame, root: str, buckets: int = 64,
-            version: int | None = None, extra_columns: tuple[str, ...] = ()) -> int:
+            version: int | None = None, extra_columns: tuple[str, ...] = (),
+            layout: str = "bucket") -> int:
     """Write ``series`` as the next version under ``root`` and return its number.
 
     The schema must match BALANCE_SCHEMA (checked first); ``extra_columns``
-    (such as the ledger position ``seq``) are stored after the six. The version is laid
+    (such as the ledger position ``seq``) are stored after the six.
+    ``layout="bucket"`` (the default) partitions the version by a hash bucket
+    of the account, so every account's rows sit in one bucket folder and the
+    folder count stays fixed; ``layout="account"`` writes one folder per
+    account, which suits few accounts and consumers that prune by account. The version is laid
     out by account bucket and sorted by account inside each file; it becomes
     visible only when the write commits. Writing onto an existing version
     number, complete or not, fails.
     """
     require_schema(BALANCE_SCHEMA, series.select(*[c for c in series.columns if c not in extra_columns]))
+    if layout not in ("bucket", "account"):
+        raise ValueError(f"unknown layout {layout!r}")
     if version is None:
         existing = list_versions(spark, root, complete_only=False)
         version = (max(existing) + 1) if existing else 0
     target = f"{root.rstrip('/')}/{VERSION}={version}"
+    if layout == "account":
+        (series.select(*BALANCE_COLUMNS, *extra_columns)
+         .repartition(buckets, "accountId")
+         .sortWithinPartitions("accountId", *(extra_columns or ("ts",)))
+         .write.mode("errorifexists").partitionBy("accountId").parquet(target))
+        return version
     (series.select(*BALANCE_COLUMNS, *extra_columns)
      .withColumn("bucket", account_bucket(buckets))
      .repartition(buckets, "bucket")

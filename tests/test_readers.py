@@ -78,3 +78,10 @@ def test_quarantine_reasons(lines):
                        10: "unknown_type", 11: "unknown_type"}
     assert {r.lineNo for r in accepted.collect()} == {1, 2}
     assert accepted.count() + rejected.count() + 2 == len(LINES)
+
+
+def test_strict_file_read_fails(spark, lines, scratch):
+    path = f"{scratch}/strict"
+    lines.orderBy("lineNo").select(F.col("line").alias("value")).coalesce(1).write.text(path)
+    with pytest.raises(Exception):
+        ev.read_event_files(spark, path, strict=True).collect()

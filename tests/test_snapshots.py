@@ -69,3 +69,16 @@ def test_schema_check(spark):
     assert rows["ts"] == ("timestamp", "timestamp", True)
     with pytest.raises(snapshots.SchemaMismatch):
         snapshots.require_schema(BALANCE_SCHEMA, candidate)
+
+
+def test_account_layout_round_trip(spark, scratch):
+    root = f"{scratch}/by-account"
+    snapshots.publish(spark, spark.createDataFrame(V1, BALANCE_SCHEMA), root, buckets=2, layout="account")
+    got = snapshots.read_version(spark, root, 0)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(V1, key=str)
+
+
+def test_conform_balances_casts_and_orders(spark):
+    df = spark.createDataFrame(V0, BALANCE_SCHEMA).select("runningBalance", "delta", "eventType", "date", "ts",
+                                                          "accountId", F.lit(1).alias("extra"))
+    assert snapshots.conform_balances(df).schema == BALANCE_SCHEMA
