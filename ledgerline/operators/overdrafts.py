@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import hours_between, rounded_hours_between
 from ledgerline.operators.series import (
-    DEFAULT_POLICY, WHOLE_ACCOUNT, LedgerSeries, SplitPolicy, ledger_series,
+    DEFAULT_POLICY, LedgerSeries, SplitPolicy, ledger_series, running_count,
 )
 
 REPORT_COLUMNS = ["accountId", "lastPositiveAt", "overdraftStartedAt", "maxOverdraftDepth",
@@ -151,7 +151,7 @@ def _episodes(events: DataFrame, policy: SplitPolicy) -> DataFrame:
                .withColumn("_neg", neg)
                .withColumn("_start", (F.col("_neg") & ~prev_neg).cast("int")))
     starts = LedgerSeries(rows=flagged, split_chunks=series.split_chunks)
-    numbered = _running_count(starts, "_start", "episodeNo")
+    numbered = running_count(starts, "_start", "episodeNo")
     in_run = F.col("_neg")
     per = (numbered.where(F.col("episodeNo") > 0)
            .groupBy("accountId", "episodeNo")
@@ -166,18 +166,6 @@ def _episodes(events: DataFrame, policy: SplitPolicy) -> DataFrame:
                       F.col("_closed").isNotNull().alias("_closed"))
 
 
-def _running_count(series: LedgerSeries, flag: str, name: str) -> DataFrame:
-    """Running sum of an int flag in ledger order, continued across chunks."""
-    rows = series.rows
-    chunk_sums = (rows.where(F.col("_chunk") != F.lit(WHOLE_ACCOUNT))
-                  .groupBy("_ak", "_chunk").agg(F.sum(flag).alias("_cs")))
-    earlier = Window.partitionBy("_ak").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_sums.select("_ak", "_chunk", F.sum("_cs").over(earlier).alias("_off"))
-    upto = Window.partitionBy("_ak", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.join(offsets, ["_ak", "_chunk"], "left")
-            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.sum(flag).over(upto)))
-
-
 def time_in_overdraft(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per account: number of overdraft episodes, total hours overdrawn, still overdrawn."""
     eps = _episodes(events, policy)

@@ -207,3 +207,15 @@ def published_series(balances: DataFrame, policy: SplitPolicy = DEFAULT_POLICY)
     if "_given_seq" in rows.columns:
         rows = rows.drop("seq").withColumnRenamed("_given_seq", "seq")
     return LedgerSeries(rows=rows, split_chunks=totals.split_chunks)
+
+
+def running_count(series: LedgerSeries, flag: str, name: str) -> DataFrame:
+    """Running sum of an int flag in ledger order, continued across chunks."""
+    rows = series.rows
+    chunk_sums = (series.split_rows()
+                  .groupBy("_ak", "_chunk").agg(F.sum(flag).alias("_cs")))
+    earlier = Window.partitionBy("_ak").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_sums.select("_ak", "_chunk", F.sum("_cs").over(earlier).alias("_off"))
+    upto = Window.partitionBy("_ak", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(offsets, ["_ak", "_chunk"], "left")
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.sum(flag).over(upto)))

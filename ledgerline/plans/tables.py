@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import activation, approx, balances, forecast, overdrafts, quality, volume
+from ledgerline.operators import activation, approx, balances, forecast, overdrafts, quality, sessions, volume
 from ledgerline.operators.series import published_series
 from ledgerline.sources import events as event_sources
 from ledgerline.sources import snapshots
@@ -43,6 +43,7 @@ def daily_active_accounts(spark, folder): return volume.daily_active_accounts(lo
 def daily_money_flow(spark, folder): return volume.daily_money_flow(log(spark, folder))
 def top_debits_per_day(spark, folder): return volume.top_debits_per_day(log(spark, folder))
 def volume_forecast(spark, folder): return forecast.volume_forecast(log(spark, folder))
+def activity_sessions(spark, folder): return sessions.activity_sessions(log(spark, folder))
 
 def balance_trends(spark, folder): return balances.balance_trends(log(spark, folder))
 def current_balances(spark, folder): return balances.current_balances(log(spark, folder))

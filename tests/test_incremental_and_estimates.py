@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import activation, approx, balances, overdrafts, volume
+from ledgerline.operators import activation, approx, balances, overdrafts, sessions, volume
 from ledgerline.operators.series import SplitPolicy
 from ledgerline.plans import incremental, tables
 from ledgerline.sources.events import parse_event_lines
@@ -27,6 +27,7 @@ def test_split_accounts_give_the_plain_result(log, seconds):
     assert balances.balance_trends(log, split).exceptAll(balances.balance_trends(log)).count() == 0
     for report in (overdrafts.overdraft_analysis, overdrafts.first_overdraft, overdrafts.overdraft_episodes):
         assert_same_rows(report(log, split).collect(), report(log).collect())
+    assert_same_rows(sessions.activity_sessions(log, policy=split).collect(), sessions.activity_sessions(log).collect())
 
 
 def test_update_balances_equals_full_recompute(log, batch):
