@@ -84,6 +84,7 @@ def rewrite_late_days(spark: SparkSession, log: DataFrame, batch: DataFrame,
     """
     days = touched_days(batch)
     combined = log.select(*EVENT_TIME_COLUMNS).unionByName(batch.select(*EVENT_TIME_COLUMNS))
+    # The touched days are bounded by the calendar, not by the data, so they are broadcast.
     on_days = combined.join(F.broadcast(days), combined["date"].eqNullSafe(days["date"]), "left_semi")
     volume = hourly_counts(on_days)
     # A row reaches the error rate of its event day, or of its fallback day

@@ -1,4 +1,4 @@
-"""Each query with reference SQL matches DuckDB running that SQL over the same tables."""
+"""Each report with a DuckDB SQL statement of its result matches DuckDB running it over the same tables."""
 
 from pathlib import Path
 
@@ -33,14 +33,14 @@ def duck_odd(data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_dir, duck, name):
+def test_query_matches_duckdb_sql(spark, data_dir, duck, name):
     expected = duck.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
     actual = [tuple(r) for r in getattr(tables, name)(spark, str(data_dir / "sf0.01")).collect()]
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, duck_odd, name):
+def test_query_matches_duckdb_sql_on_odd_rows(spark, data_dir, duck_odd, name):
     """The odd tables repeat rows and keys and add nulls everywhere."""
     expected = duck_odd.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
     actual = [tuple(r) for r in getattr(tables, name)(spark, str(data_dir / "odd")).collect()]

@@ -11,6 +11,7 @@ from ledgerline.sources import snapshots
 
 D = Decimal
 T = dt.datetime(2024, 3, 1)
+# Balance rows made up for the test.
 V0 = [("a", T, T.date(), "AccountCreated", D("10.00"), D("10.00")),
       ("b", None, None, "AccountDebited", D("-5.00"), D("-5.00")),
       (None, T, T.date(), "AccountCredited", D("1.00"), D("1.00"))]
