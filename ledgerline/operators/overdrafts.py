@@ -10,10 +10,13 @@ uses:
 * ``first_overdraft`` anchors on the **first** negative balance in ledger
   order, with recovered meaning any later non-negative balance.
 
-All per-account results are map-side combined aggregates over one pass of
-the ledger series; look-backs run as windows within each (account, chunk)
-and are continued across the chunks of a split account, so a heavy account
-is spread over many tasks and the series is computed once.
+Per-account aggregates group by the internal account key, which the series
+rows are already sorted by, so the sort-based aggregation of struct values
+needs no extra sort. All per-account results are map-side combined
+aggregates over one pass of the ledger series; look-backs run as windows
+within each (account, chunk) and are continued across the chunks of a split
+account, so a heavy account is spread over many tasks and the series is
+computed once.
 """
 
 from __future__ import annotations
@@ -51,8 +54,9 @@ def overdraft_from_series(series: LedgerSeries) -> DataFrame:
     last_positive = F.greatest(F.max(non_negative_at).over(before), F.col("_earlier_chunks"))
     deepest = (rows.where(F.col("accountId").isNotNull())
                .withColumn("_lastPositive", last_positive)
-               .groupBy("accountId")
-               .agg(F.min_by(F.struct(rb.alias("depth"), F.col("ts").alias("at"),
+               .groupBy("_ak")
+               .agg(F.any_value("accountId").alias("accountId"),
+                    F.min_by(F.struct(rb.alias("depth"), F.col("ts").alias("at"),
                                       F.col("_lastPositive").alias("lp")),
                              F.when(rb < 0, F.struct(rb, F.col("seq")))).alias("_deep"),
                     _latest_balance().alias("latestBalance")))
@@ -94,8 +98,9 @@ def first_overdraft(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) ->
     previous = F.coalesce(F.lag(F.struct(F.col("ts").alias("ts"), rb.alias("rb"))).over(within), F.col("_carry"))
     per = (carried.where(F.col("accountId").isNotNull())
            .withColumn("_prev", previous)
-           .groupBy("accountId")
-           .agg(F.min_by(F.struct(F.col("ts").alias("at"), seq.alias("s"),
+           .groupBy("_ak")
+           .agg(F.any_value("accountId").alias("accountId"),
+                F.min_by(F.struct(F.col("ts").alias("at"), seq.alias("s"),
                                   F.when(F.col("_prev.rb") >= 0, F.col("_prev.ts")).alias("lp")),
                          F.when(rb < 0, seq)).alias("_first"),
                 F.min(rb).alias("maxOverdraftDepth"),
