@@ -16,6 +16,7 @@ from ledgerline.functions.events import (
     ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, known_type_filter, percentage,
 )
 from ledgerline.functions.time import hours_between
+from ledgerline.operators import quantiles
 
 PERCENTILES = (0.5, 0.9, 0.99)
 PERCENTILE_COLUMNS = ("median_hours", "p90_hours", "p99_hours")
@@ -25,12 +26,10 @@ def exact_percentiles(samples: DataFrame, column: str, names=PERCENTILE_COLUMNS,
                       points=PERCENTILES) -> DataFrame:
     """Exact linearly interpolated percentiles of a column: exactly one row.
 
-    Nulls are skipped; with no samples every column is null. One array-valued
-    aggregate shares its state across the requested points.
+    Nulls are skipped; with no samples every column is null. Ranked as a
+    distributed job (see ``quantiles``), so no task holds all distinct values.
     """
-    values = F.percentile(F.col(column), list(points))
-    row = samples.agg(values.alias("_p"))
-    return row.select(*[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(names)])
+    return quantiles.exact_percentiles(samples, column, points, names)
 
 
 def approx_percentiles(samples: DataFrame, column: str, relative_error: float = 0.001,

@@ -16,6 +16,7 @@ from ledgerline.functions.events import (
 )
 from ledgerline.functions.schema import EVENT_COLUMNS
 from ledgerline.functions.time import epoch_seconds, parse_instant
+from ledgerline.operators.quantiles import exact_percentiles_by
 from ledgerline.operators.volume import sorted_calendar_report
 
 MONEY = "decimal(38,2)"
@@ -187,19 +188,26 @@ def repeated_creations(events: DataFrame) -> DataFrame:
 def ingestion_lag_by_day(events: DataFrame) -> DataFrame:
     """Per event day: lag from event time to ingestion, exact median and p99.
 
-    Known-type rows with both times valid. Lags are counted per (day, lag)
-    first so the percentile state per day holds distinct lags only.
+    Known-type rows with both times valid. Rows are counted once per
+    (day, lag); the day's counts add those up, and the percentiles are ranked
+    from them as a distributed job per day (see ``quantiles``), so a burst
+    day's distinct lags are spread over many tasks.
     """
     ingested = parse_instant("ingestedAt")
-    rows = (events.where(known_type_filter() & F.col("ts").isNotNull())
-            .select("date", (epoch_seconds(ingested) - epoch_seconds("ts")).alias("lag"))
-            .where(F.col("lag").isNotNull()))
-    return rows.groupBy("date").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.percentile("lag", 0.5).cast("double").alias("medianLagSeconds"),
-        F.percentile("lag", 0.99).cast("double").alias("p99LagSeconds"),
-        F.count(F.when(F.col("lag") > 3600, 1)).alias("lateEvents"),
-        F.count(F.when(F.col("lag") < 0, 1)).alias("negativeLag"))
+    lag = (epoch_seconds(ingested) - epoch_seconds("ts")).cast("double")
+    per_lag = (events.where(known_type_filter() & F.col("ts").isNotNull())
+               .select("date", lag.alias("lag"))
+               .where(F.col("lag").isNotNull())
+               .groupBy("date", "lag").agg(F.count(F.lit(1)).alias("n")))
+    n = F.col("n")
+    counts = per_lag.groupBy("date").agg(
+        F.sum(n).alias("events"),
+        F.coalesce(F.sum(F.when(F.col("lag") > 3600, n)), F.lit(0)).alias("lateEvents"),
+        F.coalesce(F.sum(F.when(F.col("lag") < 0, n)), F.lit(0)).alias("negativeLag"))
+    lags = exact_percentiles_by(per_lag, ["date"], "lag", (0.5, 0.99), ("medianLagSeconds", "p99LagSeconds"),
+                                weight="n")
+    return counts.join(lags, "date").select("date", "events", "medianLagSeconds", "p99LagSeconds",
+                                            "lateEvents", "negativeLag")
 
 
 def account_activity_summary(events: DataFrame) -> DataFrame:
