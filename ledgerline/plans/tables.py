@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import activation, approx, balances, forecast, overdrafts, quality, sessions, volume
+from ledgerline.operators import activation, approx, balances, forecast, ingest, overdrafts, quality, sessions, volume
 from ledgerline.operators.series import published_series
 from ledgerline.sources import events as event_sources
 from ledgerline.sources import snapshots
@@ -107,6 +107,10 @@ def quarantine_bad_lines(spark, folder):
     return rejected
 
 
+def landed_file_inventory(spark, folder):
+    return ingest.landed_file_inventory(lines(spark, folder))
+
+
 def balance_snapshot_latest(spark, folder): return snapshots.latest(balance_table(spark, folder))
 def balance_snapshot_as_of(spark, folder): return snapshots.as_of(balance_table(spark, folder), 1)
 def balance_snapshot_history(spark, folder): return snapshots.history(balance_table(spark, folder))

@@ -122,6 +122,23 @@ def parse_event_lines_strict(lines: DataFrame, line_col: str = "line",
     return checked.where(F.col("_check").isNull()).select(*EVENT_COLUMNS, "ts", "date")
 
 
+def judge_landed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every landed line, blank ones included, with its verdict.
+
+    Adds the parsed event fields, ``ts`` and ``date``, ``blank`` (empty,
+    whitespace-only or null text, which gives no event) and ``reason``
+    (``line_reject_reason`` for a rejected non-blank line, else null). A line
+    is accepted when it is neither blank nor rejected.
+    """
+    line = F.col(line_col)
+    blank = F.coalesce(_is_blank(line), F.lit(True))
+    j = _parsed(line).alias("_j")
+    rows = (lines.select(*keep, line, blank.alias("blank"), j)
+            .select(*keep, line_col, "blank", *[F.col(f"_j.{c}").alias(c) for c in EVENT_COLUMNS]))
+    timed = with_event_time(rows)
+    return timed.withColumn("reason", F.when(~F.col("blank"), line_reject_reason(line_col)))
+
+
 def split_landed_lines(lines: DataFrame, line_col: str = "line",
                        where: tuple[str, ...] = ("sourceFile", "lineNo")) -> tuple[DataFrame, DataFrame]:
     """Validate landed lines: (accepted events, rejected lines with one reason).
