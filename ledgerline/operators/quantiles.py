@@ -40,7 +40,10 @@ def order_bucket(value: Column, bits: int = 10) -> Column:
     0 for zero; NaN and infinities share the outermost buckets. The id is
     never null, so joins on it add no null filter that would make the two
     uses of the counted values differ and stop Spark from reusing them.
+    ``bits`` may be 0 to 24, which keeps every step far inside the sign offset.
     """
+    if not 0 <= bits <= 24:
+        raise ValueError(f"bits must be between 0 and 24, got {bits}")
     magnitude = F.log2(F.abs(value))
     step = F.floor(F.least(F.greatest(magnitude, F.lit(-1100.0)), F.lit(1100.0)) * F.lit(float(2 ** bits)))
     bucket = (F.when(value < 0, F.lit(-_SIGN_OFFSET) - step)

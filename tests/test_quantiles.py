@@ -68,3 +68,8 @@ def test_weighted_rows_equal_repeated_rows(spark):
     got = exact_percentiles_by(weighted, ["g"], "v", POINTS, NAMES, weight="n").orderBy("g").collect()
     expected = exact_percentiles_by(repeated, ["g"], "v", POINTS, NAMES).orderBy("g").collect()
     assert got == expected
+
+
+def test_bucket_resolution_is_checked():
+    with pytest.raises(ValueError):
+        order_bucket(F.col("v"), bits=40)
