@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 
 def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20):
     """Cut an Arrow batch into runs of rows whose texts hold about `most_bytes` at most."""
-    sizes = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
     start = held = 0
     for i, size in enumerate(sizes):
         if held and held + size > most_bytes:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import license_scan, mixing, quality_rules, url_filter
+from ledgerline.llm import license_scan, mixing, packing, quality_rules, quality_votes, token_store, url_filter, vector_search
+from ledgerline.llm.common import shared_path
+from ledgerline.llm.tokens import tokenizer_file
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +37,46 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names."""
     scanned = license_scan.scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
     return scanned.select("doc_id", "licenses.*")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as ORC and digest what the files give back."""
+    path = shared_path(spark, "token-ids")
+    token_store.write_tokens(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return token_store.token_digests(token_store.read_tokens(spark, path))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, lexical neighbours together."""
+    return sequence_pieces(table(spark, folder, "documents"))
+
+
+def sequence_pieces(documents: DataFrame) -> DataFrame:
+    """The packed pieces of `documents`, their ids as a CRC-32."""
+    pieces = packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_fold(folds: int):
+    """The documents' fold by a hash of their id, so that every job leaves out the same rows."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from three quarters of the labelled ones."""
+    scored = scored_documents(spark, table(spark, folder, "documents").select("doc_id", "text"), folder, "score")
+    return scored.select("doc_id", (document_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def scored_documents(spark: SparkSession, documents: DataFrame, folder: str, into: str) -> DataFrame:
+    """Score `documents` by the labels of the folder's `labels` table, but for those held out."""
+    labels = table(spark, folder, "labels").where(document_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    labelled = table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return quality_votes.score_quality(documents, quality_votes.fit_votes(labelled), into)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
