@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import license_scan, mixing, packing, quality_rules, quality_votes, token_store, url_filter, vector_search
+from ledgerline.llm import license_scan, mixing, ngram_model, packing, quality_rules, quality_votes, token_store, url_filter, vector_search
 from ledgerline.llm.common import shared_path
 from ledgerline.llm.tokens import tokenizer_file
 
@@ -80,3 +80,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     vectors = table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a bigram model of nine tenths of them."""
+    documents, held_out = table(spark, folder, "documents").select("doc_id", "text"), document_fold(10) == 0
+    return ngram_model.score_texts(documents, ngram_model.train(documents.where(~held_out)), held_out)
