@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import license_scan, mixing, ngram_model, packing, quality_rules, quality_votes, token_store, url_filter, vector_search
+from ledgerline.llm import license_scan, mixing, ngram_model, packing, quality_rules, quality_votes, shingle_join, token_store, url_filter, vector_search
 from ledgerline.llm.common import shared_path
 from ledgerline.llm.tokens import tokenizer_file
 
@@ -64,15 +64,16 @@ def document_fold(folds: int):
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learned from three quarters of the labelled ones."""
-    scored = scored_documents(spark, table(spark, folder, "documents").select("doc_id", "text"), folder, "score")
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = scored_documents(documents, table(spark, folder, "labels"), "score")
     return scored.select("doc_id", (document_fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def scored_documents(spark: SparkSession, documents: DataFrame, folder: str, into: str) -> DataFrame:
-    """Score `documents` by the labels of the folder's `labels` table, but for those held out."""
-    labels = table(spark, folder, "labels").where(document_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
-    labelled = table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def scored_documents(documents: DataFrame, labels: DataFrame, into: str) -> DataFrame:
+    """Score `documents` by the `quality` that `labels` gives some of them, but for those held out."""
+    learned = labels.where(document_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    labelled = documents.select("doc_id", "text").join(learned, "doc_id")
     return quality_votes.score_quality(documents, quality_votes.fit_votes(labelled), into)
 
 
@@ -86,3 +87,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a bigram model of nine tenths of them."""
     documents, held_out = table(spark, folder, "documents").select("doc_id", "text"), document_fold(10) == 0
     return ngram_model.score_texts(documents, ngram_model.train(documents.where(~held_out)), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by similar sets of five-word shingles."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))
