@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once a row, wherever the optimiser moves the expression.
+
+    A helper column would not do: a filter on the result is pushed below it, and its steps are then
+    put in place of their names, even inside the loop over an array's elements.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the folder that driver and executors share.
 

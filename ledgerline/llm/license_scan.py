@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import ascii_lower
+from ledgerline.llm.common import ascii_lower, let
 
 #: Phrases that name a licence outright, with the label that each gives.
 BASE_PHRASES = (
@@ -119,6 +119,17 @@ def _claims(text: Column, rules: Column) -> Column:
     return F.aggregate(rules, start, run)["found"]
 
 
+def _places(words: Column, phrase: list[str]) -> Column:
+    """Where the words of a phrase stand one after another."""
+    def fits(word: Column, i: Column) -> Column:
+        out = word == phrase[0]
+        for k in range(1, len(phrase)):
+            out = out & F.coalesce(F.get(words, i + k) == phrase[k], F.lit(False))
+        return out
+
+    return F.filter(F.transform(words, lambda word, i: F.when(fits(word, i), i)), lambda i: i.isNotNull())
+
+
 def scan_licenses(documents: DataFrame, licences: str = LICENCES, into: str = "licenses") -> DataFrame:
     """Add the licences that each `text` names, as the struct column `into`.
 
@@ -135,43 +146,27 @@ def scan_licenses(documents: DataFrame, licences: str = LICENCES, into: str = "l
     have no words and no labels. Repeated rows are judged alike; an empty table stays empty.
     """
     plain = F.regexp_replace(ascii_lower(F.coalesce("text", F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    frame = documents.withColumn("_plain", F.concat(F.lit(" "), F.trim(plain), F.lit(" ")))
-    text = F.col("_plain")
-    holds = [F.contains(text, F.lit(f" {phrase} ")) for phrase, _ in BASE_PHRASES]
-    any_base = holds[0] | holds[1] | holds[2]
-    frame = frame.withColumn("_words", F.when(any_base, F.split(F.trim(text), " ")))
-
-    def starts(phrase: str) -> Column:
-        words = phrase.split()
-        word_at = lambda i, k: F.get("_words", i + k) == words[k]
-
-        def fits(word: Column, i: Column) -> Column:
-            out = word == words[0]
-            for k in range(1, len(words)):
-                out = out & F.coalesce(word_at(i, k), F.lit(False))
-            return out
-
-        places = F.transform("_words", lambda word, i: F.when(fits(word, i), i))
-        return F.filter(places, lambda i: i.isNotNull())
-
     rules = F.array(*[F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(pattern).alias("pattern"), F.lit(score).alias("score"))
                       for priority, label, keyword, pattern, score in signature_rules(licences)])
-    gate = F.regexp_like(text, F.lit(r"licen[sc]e| cc |cc0|gpl|public domain|creative commons"))
-    frame = (frame
-             .withColumn("_places", F.when(any_base, F.concat(*[starts(phrase) for phrase, _ in BASE_PHRASES])))
-             .withColumn("_rules", F.when(gate, F.filter(rules, lambda r: F.contains(text, r["keyword"])))))
-    frame = frame.withColumn("_found", _claims(text, F.col("_rules")))
-    base = F.array_compact(F.array(*[F.when(held, F.lit(label)) for held, (_, label) in zip(holds, BASE_PHRASES)]))
-    found = F.coalesce("_found", F.array().cast("array<struct<label:string,score:double>>"))
-    labels = F.array_sort(F.array_distinct(F.concat(base, F.transform(found, lambda f: f["label"]))))
-    surest = F.greatest(F.coalesce(F.array_max(F.transform(found, lambda f: f["score"])), F.lit(0.0)),
-                        F.when(any_base, F.lit(BASE_SCORE)).otherwise(F.lit(0.0)))
-    return frame.withColumn(into, F.struct(
-        F.greatest(F.regexp_count(text, F.lit("[^ ]+")), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_base"),
-        F.array_min("_places").cast("long").alias("first_word"),
-        F.array_max("_places").cast("long").alias("last_word"),
-        F.array_join(F.array_sort(base), ",").alias("base_labels"),
-        F.array_join(labels, ",").alias("labels"),
-        surest.alias("score"))).drop("_plain", "_words", "_places", "_rules", "_found")
+    none = F.array().cast("array<struct<label:string,score:double>>")
+
+    def scan(text: Column) -> Column:
+        holds = [F.contains(text, F.lit(f" {phrase} ")) for phrase, _ in BASE_PHRASES]
+        any_base = holds[0] | holds[1] | holds[2]
+        base = F.array_compact(F.array(*[F.when(held, F.lit(label)) for held, (_, label) in zip(holds, BASE_PHRASES)]))
+        places = F.when(any_base, let(F.split(F.trim(text), " "), lambda words: F.concat(
+            *[_places(words, phrase.split()) for phrase, _ in BASE_PHRASES])))
+        gate = F.regexp_like(text, F.lit(r"licen[sc]e| cc |cc0|gpl|public domain|creative commons"))
+        found = F.when(gate, let(F.filter(rules, lambda r: F.contains(text, r["keyword"])), lambda active: _claims(text, active)))
+        return let(F.struct(base.alias("base"), places.alias("places"), F.coalesce(found, none).alias("found")), lambda x: F.struct(
+            F.regexp_count(text, F.lit("[^ ]+")).cast("long").alias("n_words"),
+            F.coalesce(F.size(x["places"]), F.lit(0)).cast("long").alias("n_base"),
+            F.array_min(x["places"]).cast("long").alias("first_word"),
+            F.array_max(x["places"]).cast("long").alias("last_word"),
+            F.array_join(F.array_sort(x["base"]), ",").alias("base_labels"),
+            F.array_join(F.array_sort(F.array_distinct(F.concat(x["base"], F.transform(x["found"], lambda f: f["label"])))), ",").alias("labels"),
+            F.greatest(F.coalesce(F.array_max(F.transform(x["found"], lambda f: f["score"])), F.lit(0.0)),
+                       F.when(F.size(x["base"]) > 0, BASE_SCORE).otherwise(0.0)).alias("score")))
+
+    return documents.withColumn(into, let(F.concat(F.lit(" "), F.trim(plain), F.lit(" ")), scan))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import SPACES
+from ledgerline.llm.common import SPACES, let
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -41,44 +41,57 @@ RULES = (
 )
 
 
-def measure_text(documents: DataFrame, into: str = "_measures") -> DataFrame:
-    """Add the text measures that the rules refer to, as the struct column `into`.
+def _repeated_words(hashes: Column) -> Column:
+    """Words in windows that occur twice or more, from the hashes of a text's words."""
+    windows = F.when(F.size(hashes) > WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - WINDOW), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)])))
+
+    def starts(ordered: Column) -> Column:
+        hash_at = lambda k: F.get(ordered, k)["h"]
+        again = F.filter(ordered, lambda x, k: x["h"].eqNullSafe(hash_at(k - 1)) | x["h"].eqNullSafe(hash_at(k + 1)))
+        return F.sort_array(F.transform(again, lambda x: x["i"]))
+
+    def covered(starts: Column) -> Column:
+        reach = F.transform(starts, lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, k + 1) - i, F.lit(WINDOW))))
+        return F.aggregate(reach, F.lit(0), lambda total, x: total + x)
+
+    def repeats(windows: Column) -> Column:
+        ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        # Only texts that repeat a window pay for finding where.
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(ordered, lambda o: let(starts(o), covered)))
+
+    return F.coalesce(let(windows, repeats), F.lit(0))
+
+
+def text_measures(text: Column) -> Column:
+    """The measures of a text that the rules refer to, as a struct.
 
     `n_words`, `word_chars` (code points in words), `n_symbols` (of #*$%&|<>), `n_exclamations`,
     `n_capitals` (A-Z and accented Latin capitals), `n_stop_words`, `n_lines` (lines with a word),
     `n_dup_lines` (of those, equal to an earlier line) and `n_repeat_words` (words in five-word
     windows that occur twice or more in the text). Null and empty texts measure 0 throughout.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
     stripped = F.trim(text, F.lit(SPACES))
-    frame = documents.withColumn("_words", F.when(stripped != "", F.split(stripped, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>")))
-    frame = frame.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != ""))
-    frame = frame.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    n = F.size("_words")
-    at = lambda i: F.get("_hashes", i)
-    frame = frame.withColumn("_windows", F.when(n > WINDOW, F.transform(
-        F.sequence(F.lit(0), n - WINDOW), lambda i: F.xxhash64(*[at(i + k) for k in range(WINDOW)]))))
-    # Only texts that repeat a window pay for finding where.
-    frame = frame.withColumn("_sorted", F.when(
-        F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    hash_at = lambda k: F.get("_sorted", k)["h"]
-    again = F.filter("_sorted", lambda x, k: x["h"].eqNullSafe(hash_at(k - 1)) | x["h"].eqNullSafe(hash_at(k + 1)))
-    frame = frame.withColumn("_starts", F.sort_array(F.transform(again, lambda x: x["i"])))
-    covered = F.transform("_starts", lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get("_starts", k + 1) - i, F.lit(WINDOW))))
-    repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda total, x: total + x), F.lit(0))
-    return frame.withColumn(into, F.struct(
-        n.cast("long").alias("n_words"),
+    words = F.when(stripped != "", F.split(stripped, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
+    of_words = let(words, lambda w: F.struct(
+        F.size(w).cast("long").alias("n"),
+        F.size(F.filter(w, lambda x: x.isin(*sorted(set(STOP_WORDS))))).cast("long").alias("stop"),
+        let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("long").alias("repeated")))
+    of_lines = let(lines, lambda x: F.struct(
+        F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated")))
+    return let(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda m: F.struct(
+        m["words"]["n"].alias("n_words"),
         (F.length(text) - count(r"[\x20\x09-\x0D]")).cast("long").alias("word_chars"),
         count(r"[#*$%&|<>]").alias("n_symbols"),
         count("!").alias("n_exclamations"),
         count("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"),
-        F.size(F.filter("_words", lambda w: w.isin(*sorted(set(STOP_WORDS))))).cast("long").alias("n_stop_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        repeated.cast("long").alias("n_repeat_words"),
-    )).drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_starts")
+        m["words"]["stop"].alias("n_stop_words"),
+        m["lines"]["n"].alias("n_lines"),
+        m["lines"]["repeated"].alias("n_dup_lines"),
+        m["words"]["repeated"].alias("n_repeat_words")))
 
 
 def judge_text(documents: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 10,
@@ -93,15 +106,15 @@ def judge_text(documents: DataFrame, rules: tuple[Rule, ...] = RULES, least_word
     Needs `text`; other columns pass through, except one named like `into`. Null, empty and blank
     texts have no words and fail. Repeated rows are judged alike; an empty table stays empty.
     """
-    frame = measure_text(documents)
-    m = F.col("_measures")
-    base = (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > most_repeated * m["n_words"])
-    broken = F.filter(F.array(*[
-        F.when((m["n_words"] >= rule.words) & ~(1000 * m[rule.measure]).between(rule.least * m[rule.per], rule.most * m[rule.per]),
-               F.lit(rule.name)) for rule in rules]), lambda name: name.isNotNull())
-    measures = [m[name].alias(name) for name in frame.schema["_measures"].dataType.names]
-    frame = frame.withColumn("_verdict", F.struct(base.alias("base"), broken.alias("broken")))
-    v = F.col("_verdict")
-    return frame.withColumn(into, F.struct(
-        *measures, v["base"].alias("base_failed"), v["broken"].alias("failed"),
-        (~v["base"] & (F.size(v["broken"]) == 0)).alias("kept"))).drop("_measures", "_verdict")
+    names = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_capitals", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
+
+    def verdict(m: Column) -> Column:
+        base = (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > most_repeated * m["n_words"])
+        broken = F.filter(F.array(*[
+            F.when((m["n_words"] >= rule.words) & ~(1000 * m[rule.measure]).between(rule.least * m[rule.per], rule.most * m[rule.per]),
+                   F.lit(rule.name)) for rule in rules]), lambda name: name.isNotNull())
+        return let(broken, lambda failed: F.struct(
+            *[m[name].alias(name) for name in names], base.alias("base_failed"), failed.alias("failed"),
+            (~base & (F.size(failed) == 0)).alias("kept")))
+
+    return documents.withColumn(into, let(text_measures(F.col("text")), verdict))
