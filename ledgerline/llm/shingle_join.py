@@ -221,8 +221,9 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     1. Documents with equal sets share a set id and go on as one.
     2. Sets whose first token agrees under several orders are compared with one leader, so a group
        of near copies costs one pair a member, not one for each two of them.
-    3. Any two similar sets share a token of their prefixes under every order. Pairs of sets that
-       aren't grouped yet and pass this filter under all orders are compared by their whole texts.
+    3. Any two similar sets share tokens of their prefixes under every order, and no fewer than the
+       rest of the sets can't make up for. Pairs of sets that aren't grouped yet and pass this
+       filter under all orders are compared by their whole texts.
 
     The list of common shingles, at most `most_common`, only steers the orders; what it lacks costs
     time, not links. Needs `doc_id` and `text`; other columns are left out. Words are parted by ASCII
@@ -256,12 +257,17 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     open_tokens = placed.groupBy("order_id", "token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     placed = stored(placed.join(open_tokens.select("order_id", "token"), ["order_id", "token"]), "open-prefixes")
 
+    # What two sets share is in both prefixes, or beyond the end of the one that ends first.
+    beyond = lambda size: F.expr(f"({like.percent} * {size} + 99) div 100 - 1")
+    enough = ((100 + like.percent) * (F.col("shared") + F.greatest(beyond("size"), beyond("b_size")))
+              >= like.percent * (F.col("size") + F.col("b_size")))
+
     def sharing(order_id: int) -> DataFrame:
         one = placed.where(F.col("order_id") == order_id)
         other = one.select("token", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("root").alias("b_root"))
         return (one.join(other, "token").where((F.col("set_id") < F.col("b")) & (F.col("root") != F.col("b_root"))
                                                & alike(F.col("size"), F.col("b_size")))
-                .select(F.col("set_id").alias("a"), "b").distinct())
+                .groupBy(F.col("set_id").alias("a"), "b", "size", "b_size").agg(F.count("*").alias("shared")).where(enough).select("a", "b"))
 
     candidates = sharing(0)
     for order_id in range(1, ORDERS):
