@@ -63,7 +63,8 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     parts = parts.select("of", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("ahead"))
     if doc_ids is not None:
         store = store.where(F.col("doc_id").isin(*doc_ids))
-    return (store.join(parts, F.col("part") == F.col("of"))
+    # One row a file part, so it is small enough to send, and the ids stay where they are read.
+    return (store.join(F.broadcast(parts), F.col("part") == F.col("of"))
             .select("doc_id", (F.col("ahead") + F.col("part_start")).alias("start"), "n_tokens", "ids"))
 
 

@@ -30,7 +30,7 @@ class WordEncoder:
 
     pieces = re.compile(f"'?{_RUN}|{_SIGNS}").findall
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -86,7 +86,7 @@ class ByteEncoder:
     pieces = re.compile(f"'?{_RUN}| ?{_RUN}| ?{_SIGNS}|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+").findall
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_200_000):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
