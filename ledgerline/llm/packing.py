@@ -97,7 +97,7 @@ def _pack_shard(packer: Packer, doc_ids: list, documents: list[np.ndarray]) -> I
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1,
-                   shard_tokens: int = 4_000_000) -> DataFrame:
+                   shard_tokens: int = 1_500_000) -> DataFrame:
     """Pack all documents into sequences of `size` tokens: a row per piece of a document.
 
     Each whole `text` is encoded, and `end_id` follows it. Documents are indexed in shards, in the

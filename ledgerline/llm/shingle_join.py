@@ -17,6 +17,8 @@ from ledgerline.llm.hashing import word_hashes
 
 ORDERS = 2  # token orders whose prefix filters are intersected
 FIRSTS = 4  # orders whose first token finds a leader to compare with
+CROWD = 16  # sets that one leader is compared with, about
+LEADER_ROUNDS = 2
 _SEEDS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], "u8")
 
 
@@ -30,6 +32,10 @@ class Likeness(NamedTuple):
         """How many first tokens of any order a set must share one of with every set like it."""
         return size + (-self.percent * size) // 100 + 1
 
+    def short_prefix(self, size: int) -> int:
+        """How many first tokens are enough for this against sets that are no smaller."""
+        return size + (-2 * self.percent * size) // (100 + self.percent) + 1
+
     def links(self, a: np.ndarray, b: np.ndarray) -> bool:
         common = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * common >= self.percent * (len(a) + len(b) - common)
@@ -112,7 +118,9 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels: np.ndarray, hold: int = 2_000_000) -> DataFrame:
-    """Tokens that two sets or more have in their prefix: `order_id`, `token`, `set_id`, `size`.
+    """Tokens that two sets or more have in their prefix: `order_id`, `token`, `set_id`, `size`, `short`.
+
+    `short` tells the tokens of the set's short prefix.
 
     Each order puts common shingles last, rarer ones first, and breaks ties by a hash of its own.
     Tasks pack the prefixes by range of token and send them on; a token stays only if it is shared.
@@ -125,11 +133,13 @@ def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels:
         common, levels = shared.value
         known: dict[int, int] = {}
         held: list[list[np.ndarray]] = [[] for _ in range(ORDERS)]
+        leading: list[list[np.ndarray]] = [[] for _ in range(ORDERS)]
 
         def packed() -> Iterator[pa.RecordBatch]:
             set_ids, sizes = np.array(list(known), "i8"), np.array(list(known.values()), "u4")
             for order, prefixes in enumerate(held):
                 tokens, owner = np.concatenate(prefixes), np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])
+                short = np.concatenate(leading[order])
                 part = (((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype("i4")
                 by_part = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[by_part], np.arange(parts + 1))
@@ -137,11 +147,12 @@ def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels:
                     rows = by_part[bounds[k]:bounds[k + 1]]
                     held_in = np.bincount(owner[rows], minlength=len(set_ids))
                     full = held_in > 0
-                    data = [tokens[rows], set_ids[full], sizes[full], held_in[full].astype("u4")]
+                    data = [tokens[rows], short[rows], set_ids[full], sizes[full], held_in[full].astype("u4")]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([order], pa.int32()), pa.array([k], pa.int32()), *(pa.array([d.tobytes()], pa.binary()) for d in data)],
-                        names=["order_id", "part", "tokens", "set_ids", "sizes", "counts"])
+                        names=["order_id", "part", "tokens", "short", "set_ids", "sizes", "counts"])
                 prefixes.clear()
+                leading[order].clear()
             known.clear()
 
         for batch in batches:
@@ -154,10 +165,12 @@ def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels:
                     if len(common):
                         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
                         level = np.where(common[at] == shingles, levels[at], 0).astype("u8")
-                    size = like.prefix(len(shingles))
+                    size, short = like.prefix(len(shingles)), like.short_prefix(len(shingles))
                     for order in range(ORDERS):
                         key = (level << np.uint64(58)) | (_mixed(shingles, order + 1) >> np.uint64(6))
-                        held[order].append(shingles[np.argpartition(key, size - 1)[:size]] if size < len(shingles) else shingles)
+                        first = np.argpartition(key, (short - 1, size - 1))[:size]
+                        held[order].append(shingles[first])
+                        leading[order].append(np.arange(size) < short)
                 if sum(map(len, held[0])) >= hold:
                     yield from packed()
         if known:
@@ -165,25 +178,26 @@ def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels:
 
     def shared_tokens(table: pa.Table) -> pa.Table:
         column = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        tokens, counts = column("tokens", "u8"), column("counts", "u4")
+        tokens, short, counts = column("tokens", "u8"), column("short", "?"), column("counts", "u4")
         set_ids, sizes = np.repeat(column("set_ids", "i8"), counts), np.repeat(column("sizes", "u4"), counts)
         order = np.lexsort((set_ids, tokens))
-        tokens, set_ids, sizes = tokens[order], set_ids[order], sizes[order]
+        tokens, short, set_ids, sizes = tokens[order], short[order], set_ids[order], sizes[order]
         once = np.ones(len(tokens), bool)  # copies of a set in several tasks count once
         once[1:] = (tokens[1:] != tokens[:-1]) | (set_ids[1:] != set_ids[:-1])
-        tokens, set_ids, sizes = tokens[once], set_ids[once], sizes[once]
+        tokens, short, set_ids, sizes = tokens[once], short[once], set_ids[once], sizes[once]
         same = tokens[1:] == tokens[:-1]
         keep = np.zeros(len(tokens), bool)
         keep[1:] |= same
         keep[:-1] |= same
         return pa.table({"order_id": pa.array(np.full(int(keep.sum()), table.column("order_id")[0].as_py(), "i4")),
-                         "token": tokens[keep].view("i8"), "set_id": set_ids[keep], "size": sizes[keep].astype("i8")})
+                         "token": tokens[keep].view("i8"), "set_id": set_ids[keep], "size": sizes[keep].astype("i8"), "short": short[keep]})
 
-    return (_texts(documents).mapInArrow(send, "order_id int, part int, tokens binary, set_ids binary, sizes binary, counts binary")
-            .groupBy("order_id", "part").applyInArrow(shared_tokens, "order_id int, token long, set_id long, size long"))
+    return (_texts(documents).mapInArrow(send, "order_id int, part int, tokens binary, short binary, set_ids binary, sizes binary, counts binary")
+            .groupBy("order_id", "part").applyInArrow(shared_tokens, "order_id int, token long, set_id long, size long, short boolean"))
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Likeness, most_sent: int = 1_000_000) -> DataFrame:
+def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Likeness, most_sent: int = 1_000_000,
+             most_bytes: int = 16 << 20) -> DataFrame:
     """The pairs `a`, `b` of set ids that really link, by their whole texts."""
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("set_id", "holder")
@@ -207,11 +221,42 @@ def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Like
     texts = (_texts(documents).withColumn("holder", F.coalesce("doc_id", F.lit(-2 ** 63))).join(holders, "holder")
              .select("doc_id", "text").mapInArrow(identify, "set_id long, text binary"))
     texts = stored(texts.join(wanted.select("set_id"), "set_id").dropDuplicates(["set_id"]), "texts")
+    if (texts.agg(F.sum(F.length("text"))).first()[0] or 0) <= most_bytes:
+        # Few texts with many pairs among them go to every task once, instead of along with each pair.
+        rows = texts.toArrow()
+        shared = documents.sparkSession.sparkContext.broadcast(
+            dict(zip(rows.column("set_id").to_pylist(), shingle_sets(rows.column("text").to_pylist(), like.words))))
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = shared.value
+            for batch in batches:
+                pairs = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())
+                yield batch.filter(pa.array([like.links(held[a], held[b]) for a, b in pairs], pa.bool_()))
+
+        return stored(pairs.repartition("a", "b").mapInArrow(look_up, "a long, b long"), "links")
     return stored(pairs.join(texts.withColumnRenamed("set_id", "a"), "a")
                   .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b")
                   .select("a", "b", "text", "other").mapInArrow(check, "a long, b long"), "links")
 
 
+def _led(sets: DataFrame, draw: int, alike) -> DataFrame:
+    """Pairs of sets with a leader: sets whose first token agrees are dealt into crowds of a few, each with one.
+
+    Every order and draw deals anew, so the members of a large group meet ever other leaders and
+    grow together, though each meets only a few.
+    """
+    keyed = sets.select("*", F.posexplode("firsts").alias("order_id", "first"))
+    sizes = keyed.groupBy("order_id", "first").agg(F.count("*").alias("members")).where("members > 1")
+    cell = F.pmod(F.xxhash64(F.lit(draw), "order_id", "set_id"), F.ceil(F.col("members") / CROWD))
+    dealt = keyed.join(sizes, ["order_id", "first"]).withColumn("cell", cell)
+    leaders = dealt.groupBy("order_id", "first", "cell").agg(F.min(F.struct(
+        F.xxhash64("set_id", F.lit(draw)).alias("lot"), "set_id", "size", "firsts", "root")).alias("to"))
+    agree = F.size(F.filter(F.zip_with("firsts", "to.firsts", lambda x, y: x == y), lambda same: same))
+    return (dealt.join(leaders, ["order_id", "first", "cell"])
+            .where((F.col("root") != F.col("to.root")) & alike(F.col("size"), F.col("to.size")) & (agree >= 2))
+            .select(F.least("set_id", "to.set_id").alias("a"), F.greatest("set_id", "to.set_id").alias("b")))
+
+
 def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_common: int = 500_000) -> DataFrame:
     """Group documents that are linked by similar sets of word shingles: a row per document.
 
@@ -219,11 +264,10 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     reaches over links, itself included. No link between different sets is missed:
 
     1. Documents with equal sets share a set id and go on as one.
-    2. Sets whose first token agrees under several orders are compared with one leader, so a group
-       of near copies costs one pair a member, not one for each two of them.
-    3. Any two similar sets share tokens of their prefixes under every order, and no fewer than the
-       rest of the sets can't make up for. Pairs of sets that aren't grouped yet and pass this
-       filter under all orders are compared by their whole texts.
+    2. Sets whose first token agrees under several orders are compared with a few leaders, so a
+       group of near copies costs a few pairs a member, not one for each two of them.
+    3. Any two similar sets share a token of their prefixes under every order. Pairs of sets that
+       aren't grouped yet and pass this filter under all orders are compared by their whole texts.
 
     The list of common shingles, at most `most_common`, only steers the orders; what it lacks costs
     time, not links. Needs `doc_id` and `text`; other columns are left out. Words are parted by ASCII
@@ -237,14 +281,14 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
         F.first("n_shingles").alias("size"), F.first("firsts").alias("firsts")), "shingle-sets")
     alike = lambda a, b: 100 * F.least(a, b) >= like.percent * F.greatest(a, b)
 
-    keyed = sets.select("set_id", "size", "firsts", F.posexplode("firsts").alias("order_id", "first"))
-    leaders = keyed.groupBy("order_id", "first").agg(F.count("*").alias("members"), F.min(F.struct("set_id", "size", "firsts")).alias("to"))
-    agree = F.size(F.filter(F.zip_with("firsts", "to.firsts", lambda x, y: x == y), lambda same: same))
-    near = (keyed.join(leaders.where("members > 1"), ["order_id", "first"])
-            .where((F.col("set_id") != F.col("to.set_id")) & alike(F.col("size"), F.col("to.size")) & (agree >= 2))
-            .select(F.col("set_id").alias("a"), F.col("to.set_id").alias("b")))
-    links = _similar(near, documents, sets, like)
-    groups = components(links)
+    links, groups = None, None
+    for draw in range(LEADER_ROUNDS):
+        placed = sets.select("set_id", "size", "firsts", F.col("set_id").alias("root")) if groups is None else (
+            sets.join(groups.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
+            .select("set_id", "size", "firsts", F.coalesce("root", "set_id").alias("root")))
+        found = _similar(_led(placed, draw, alike), documents, sets, like)
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
 
     common = (facts.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
               .orderBy(F.col("seen").desc(), "shingle").limit(most_common).toArrow())
@@ -257,17 +301,19 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     open_tokens = placed.groupBy("order_id", "token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     placed = stored(placed.join(open_tokens.select("order_id", "token"), ["order_id", "token"]), "open-prefixes")
 
-    # What two sets share is in both prefixes, or beyond the end of the one that ends first.
-    beyond = lambda size: F.expr(f"({like.percent} * {size} + 99) div 100 - 1")
-    enough = ((100 + like.percent) * (F.col("shared") + F.greatest(beyond("size"), beyond("b_size")))
-              >= like.percent * (F.col("size") + F.col("b_size")))
-
     def sharing(order_id: int) -> DataFrame:
-        one = placed.where(F.col("order_id") == order_id)
-        other = one.select("token", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("root").alias("b_root"))
-        return (one.join(other, "token").where((F.col("set_id") < F.col("b")) & (F.col("root") != F.col("b_root"))
-                                               & alike(F.col("size"), F.col("b_size")))
-                .groupBy(F.col("set_id").alias("a"), "b", "size", "b_size").agg(F.count("*").alias("shared")).where(enough).select("a", "b"))
+        """Pairs that share a token which leads the smaller set and is in the prefix of the larger.
+
+        Sets that have but a common passage in common don't: the rest of the smaller one, being
+        rarer, fills its short prefix.
+        """
+        one = placed.where((F.col("order_id") == order_id) & F.col("short")).select(
+            "token", F.struct("size", "set_id").alias("small"), "root")
+        other = placed.where(F.col("order_id") == order_id).select(
+            "token", F.struct("size", "set_id").alias("large"), F.col("root").alias("large_root"))
+        return (one.join(other, "token").where((F.col("small") < F.col("large")) & (F.col("root") != F.col("large_root"))
+                                               & alike(F.col("small.size"), F.col("large.size")))
+                .select(F.col("small.set_id").alias("a"), F.col("large.set_id").alias("b")).distinct())
 
     candidates = sharing(0)
     for order_id in range(1, ORDERS):
