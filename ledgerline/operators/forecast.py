@@ -3,8 +3,8 @@
 A seasonal-naive model by hour of week: the forecast for an hour is the mean
 of the same hour of the week over the last ``weeks`` weeks of history
 (zero-filled), with the lowest and highest of those weeks as a band. History
-ends at the last hour with known-type traffic among the central 99.9% of
-event times, so a few clock-skewed timestamps years away do not move it.
+ends at the last hour of an event that had happened when it was ingested, so
+timestamps of clocks that run ahead do not move it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.time import utc_date, utc_hour
+from ledgerline.functions.time import parse_instant, utc_date, utc_hour
 from ledgerline.operators.volume import known_events
 
 
@@ -21,7 +21,7 @@ def volume_forecast(events: DataFrame, days: int = 7, weeks: int = 4) -> DataFra
     dated = known_events(events).where(F.col("ts").isNotNull())
     hour = F.floor(F.unix_seconds("ts") / F.lit(3600)).cast("long")
     counts = dated.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("c"))
-    end = dated.select(F.percentile_approx(hour, 0.999, 10000)).scalar()
+    end = dated.where(F.col("ts") <= parse_instant("ingestedAt")).select(F.max(hour)).scalar()
     window_hours = weeks * 7 * 24
     history = counts.where((F.col("h") > end - window_hours) & (F.col("h") <= end))
     one_row = events.sparkSession.range(1)

@@ -91,7 +91,7 @@ def event_type_variants(events: DataFrame) -> DataFrame:
 
 
 # The standard account id: 'account-' and exactly twelve ASCII digits.
-ACCOUNT_ID_FORM = r"^account-[0-9]{12}$"
+ACCOUNT_ID_FORM = r"^account-[0-9]{12}\z"
 
 
 def account_id_format(events: DataFrame) -> DataFrame:

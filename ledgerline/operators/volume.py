@@ -26,12 +26,12 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def sorted_calendar_report(report: DataFrame, *order) -> DataFrame:
-    """Sort a report with at most a few rows per calendar hour in one task.
+    """Sort a report of calendar hours or days.
 
-    Such a report is small whatever the size of the log, so one task sorts
-    it without the sampling pass that a range-partitioned global sort needs.
+    A plain sort keeps the aggregate before it in parallel tasks: coalescing to
+    one task would pull every map task's partial groups into it.
     """
-    return report.coalesce(1).sortWithinPartitions(*order)
+    return report.orderBy(*order)
 
 
 def event_volume(events: DataFrame) -> DataFrame:
@@ -108,14 +108,14 @@ def traffic_spikes(events: DataFrame, z: float = 3.0, lookback_hours: int = 24)
 
 
 def daily_active_accounts(events: DataFrame) -> DataFrame:
-    """Distinct non-null accounts with a known-type event, per dated day.
+    """Distinct non-null accounts with a known-type event, per dated day; 0 on days with null accounts only.
 
     Duplicates are removed per (date, account) first (a map-side combined
     aggregate), then counted per day.
     """
-    pairs = (known_events(events).where(F.col("date").isNotNull() & F.col("accountId").isNotNull())
+    pairs = (known_events(events).where(F.col("date").isNotNull())
              .select("date", "accountId").distinct())
-    return pairs.groupBy("date").agg(F.count(F.lit(1)).alias("activeAccounts"))
+    return pairs.groupBy("date").agg(F.count("accountId").alias("activeAccounts"))
 
 
 def approx_daily_active_accounts(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
