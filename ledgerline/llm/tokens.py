@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 #: White space as tokenizers see it (Unicode White_Space).
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN = r"[^\W_]+"
 _SIGNS = f"(?:[^\\w{_BLANK}]|_)+"
 SEPARATOR = "\x00"
