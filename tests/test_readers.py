@@ -5,6 +5,7 @@ Every line here is made up for the test, including the deliberately broken ones.
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,34 @@ def test_strict_file_read_fails(spark, lines, scratch):
     lines.orderBy("lineNo").select(F.col("line").alias("value")).coalesce(1).write.text(path)
     with pytest.raises(Exception):
         ev.read_event_files(spark, path, strict=True).collect()
+
+
+ODD_LINES = {
+    '{"eventType":"AccountDebited","occurredAt":"2024-03-01T10:00:00Z","accountId":"a","amount":1} trailing': "not_json",
+    '{"accountId":"a"}{"accountId":"b"}': "not_json",
+    '{"accountId":"a"},{"accountId":"b"}': "not_json",
+    '{"accountId":"a"}]': "not_json",
+    '{"accountId":"a"},0]': "not_json",
+    '{"accountId":"a"}}': "not_json",
+    "{'accountId':'a'}": "not_json",
+    '[{"accountId":"a"},{"accountId":"b"}]': "not_json",
+    '{"eventType":"AccountDebited","occurredAt":"2024-03-01T10:00:00Z","accountId":"a","amount":"1,234.5"}': "bad_value",
+    '{"eventType":"AccountDebited","occurredAt":"2024-03-01T10:00:00Z","accountId":"a","amount":{"x":1}}': "bad_value",
+    '{"eventType":"AccountDebited","occurredAt":"2024-03-01T10:00:00Z","accountId":"a","x":1,"x":2}': None,
+    '{"eventType":"AccountDebited","occurredAt":"2024-03-01T10:00:00Z","accountId":"a","amount":1234567890123456.78}\r': None,
+}
+
+
+def test_only_one_whole_object_is_an_event(spark):
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate(ODD_LINES)], "lineNo long, line string")
+    rows = {r.line: r for r in ev.judge_landed_lines(lines, keep=("lineNo",)).collect()}
+    assert {line: r.reason for line, r in rows.items()} == ODD_LINES
+    assert all(r[c] is None for r in rows.values() if r.reason == "not_json" for c in EVENT_COLUMNS)
+    assert rows[list(ODD_LINES)[-1]].amount == Decimal("1234567890123456.78")
+
+
+def test_blank_lines_of_every_kind_give_no_row(spark, scratch):
+    (path := Path(scratch) / "crlf.jsonl").write_bytes(b'{"accountId":"a"}\r\n\r\n\t\r\n[{"accountId":"b"},{"accountId":"c"}]\r\n')
+    assert [r.accountId for r in ev.read_event_files(spark, str(path)).collect()] == ["a", None]
+    blank = spark.createDataFrame([("\t",), ("\r",), ("",), (None,)], "line string")
+    assert ev.parse_event_lines(blank).count() == 0
