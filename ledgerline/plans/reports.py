@@ -1,9 +1,9 @@
 """The batch entry point: read the event log once and publish the five reports.
 
-Each report is published as a new version folder of its own dataset under the
-output root (``<root>/<dataset>/version=N``), visible once Spark's job commit
-writes ``_SUCCESS``. A run that stops midway leaves only an incomplete folder,
-which readers skip; a rerun writes the next version. Nothing is deleted.
+Each report is published as its own dataset ``<root>/<dataset>``, which holds
+exactly the latest complete content, so a plain Parquet read of it is right.
+Only balance-trends keeps its versions (``<root>/balance-trends/version=N``).
+A run that stops midway leaves hidden folders, which readers skip.
 
 The parsed log is read by each report job; Parquet input is scanned column
 by column, and landed JSON Lines are parsed once into a staged Parquet table
@@ -32,15 +32,16 @@ from ledgerline.operators.quality import dlq_error_rate
 from ledgerline.operators.series import DEFAULT_POLICY, SplitPolicy, ledger_series, published_series
 from ledgerline.operators.volume import hourly_counts
 from ledgerline.sources import snapshots
-from ledgerline.sources.datasets import read_latest, write_version
+from ledgerline.sources.datasets import read_latest, replace_dataset
 from ledgerline.sources.events import read_event_files, read_event_log
 
 DATASETS = ("event-volume", "balance-trends", "account-activation", "dlq-error-rate", "overdraft-analysis")
 
 
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest complete version of one published dataset under ``root``."""
-    return read_latest(spark, f"{root.rstrip('/')}/{name}")
+    """The latest content of one published dataset under ``root``."""
+    path = f"{root.rstrip('/')}/{name}"
+    return read_latest(spark, path) if name == "balance-trends" else spark.read.parquet(path)
 
 
 def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
@@ -53,15 +54,15 @@ def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
     """
     root = output_root.rstrip("/")
     log = events
-    write_version(spark, hourly_counts(log), f"{root}/event-volume", "date")
+    replace_dataset(spark, hourly_counts(log), root, "event-volume", "date")
     series = ledger_series(log, policy).rows.select(*BALANCE_COLUMNS, "seq")
     trends_version = snapshots.publish(spark, series, f"{root}/balance-trends", buckets=buckets,
                                        extra_columns=("seq",))
-    write_version(spark, activation_latency(log).coalesce(1), f"{root}/account-activation")
-    write_version(spark, dlq_error_rate(log), f"{root}/dlq-error-rate", "date")
+    replace_dataset(spark, activation_latency(log).coalesce(1), root, "account-activation")
+    replace_dataset(spark, dlq_error_rate(log), root, "dlq-error-rate", "date")
     published = spark.read.parquet(f"{root}/balance-trends/{snapshots.VERSION}={trends_version}")
     overdrafts = overdraft_from_series(published_series(published.drop("bucket"), policy))
-    write_version(spark, overdrafts, f"{root}/overdraft-analysis")
+    replace_dataset(spark, overdrafts, root, "overdraft-analysis")
     counts = None
     for name in DATASETS:
         one = read_dataset(spark, root, name).select(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))

@@ -1,16 +1,18 @@
-"""Publishing report datasets as immutable versions.
+"""Publishing datasets, either as immutable versions or as one folder that is replaced whole.
 
-A dataset lives at ``<path>/version=N``. A version is complete once Spark's
-job commit has written its ``_SUCCESS`` marker; readers take the newest
-complete version, so a job stopped midway never exposes a partial dataset,
-and earlier versions stay as they were.
+A versioned dataset lives at ``<path>/version=N`` and readers take the newest
+complete version. A replaced dataset lives at ``<path>`` itself, so any reader
+of Parquet gets its latest content. Both are written to a hidden folder first and
+appear by a rename, so a job stopped midway never exposes a partial dataset.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.snapshots import VERSION, list_versions
+from ledgerline.sources.snapshots import VERSION, exists, hidden_path, list_versions, move
 
 
 def next_version(spark: SparkSession, path: str) -> int:
@@ -22,13 +24,31 @@ def next_version(spark: SparkSession, path: str) -> int:
 def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write ``df`` as the next version of the dataset at ``path``; return its number."""
     version = next_version(spark, path)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+    move(spark, _written(df, path, partition_by), f"{path.rstrip('/')}/{VERSION}={version}")
     return version
 
 
+def replace_dataset(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None) -> None:
+    """Make ``df`` the whole content of the dataset ``<root>/<name>``.
+
+    What was there before is moved to ``<root>/_replaced``, which readers skip. It is kept, since a
+    running job may still read it; remove it when none does. A job stopped between the two renames
+    leaves no dataset of that name until it is run again.
+    """
+    target = f"{root.rstrip('/')}/{name}"
+    written = _written(df, root, partition_by)
+    if exists(spark, target):
+        move(spark, target, f"{root.rstrip('/')}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
+    move(spark, written, target)
+
+
+def _written(df: DataFrame, root: str, partition_by: str | None) -> str:
+    path = hidden_path(root)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return path
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a dataset."""
     versions = list_versions(spark, path)

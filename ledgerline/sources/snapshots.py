@@ -1,9 +1,8 @@
 """A versioned balance table on plain Parquet.
 
-Each publish writes a complete series as a new folder ``<root>/version=N``
-(partitioned inside by an account bucket) and is visible only once Spark's
-job commit has written its ``_SUCCESS`` marker, so a stopped write never
-shows. Versions are immutable: a write onto an existing version fails, and
+Each publish writes a complete series to a hidden folder and renames it to
+``<root>/version=N`` (partitioned inside by an account bucket), so a stopped
+write neither shows nor uses up a version number. Versions are immutable: a write onto an existing version fails, and
 older versions are never touched, which gives time travel by version number.
 This suits a single writer; it is not a multi-writer transaction log.
 
@@ -13,6 +12,8 @@ Readers take the table as a DataFrame with a ``version`` column: either
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free; the target's parent folder is made if need be."""
+    fs, hsource = _fs(spark, source)
+    _, htarget = _fs(spark, target)
+    if fs.exists(htarget):
+        raise FileExistsError(f"{target} exists")
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def hidden_path(root: str) -> str:
+    """A fresh folder under ``root`` that readers skip, for data that is still being written."""
+    return f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
+
+
 def list_versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
     """Version numbers under ``root``, listed through Hadoop's FileSystem.
 
@@ -159,10 +181,10 @@ def publish(spark: SparkSession, series: DataFrame, root: str, buckets: int = 64
     ``layout="bucket"`` (the default) partitions the version by a hash bucket
     of the account, so every account's rows sit in one bucket folder and the
     folder count stays fixed; ``layout="account"`` writes one folder per
-    account, which suits few accounts and consumers that prune by account. The version is laid
-    out by account bucket and sorted by account inside each file; it becomes
-    visible only when the write commits. Writing onto an existing version
-    number, complete or not, fails.
+    account, which suits few accounts and consumers that prune by account. Files are sorted by
+    account. Spark sizes the write tasks by the data, so a large account or bucket is written by
+    several tasks. The version becomes visible only when all of it is written. Writing onto an
+    existing version number, complete or not, fails.
     """
     require_schema(BALANCE_SCHEMA, series.select(*[c for c in series.columns if c not in extra_columns]))
     if layout not in ("bucket", "account"):
@@ -171,17 +193,16 @@ def publish(spark: SparkSession, series: DataFrame, root: str, buckets: int = 64
         existing = list_versions(spark, root, complete_only=False)
         version = (max(existing) + 1) if existing else 0
     target = f"{root.rstrip('/')}/{VERSION}={version}"
-    if layout == "account":
-        (series.select(*BALANCE_COLUMNS, *extra_columns)
-         .repartition(buckets, "accountId")
-         .sortWithinPartitions("accountId", *(extra_columns or ("ts",)))
-         .write.mode("errorifexists").partitionBy("accountId").parquet(target))
-        return version
-    (series.select(*BALANCE_COLUMNS, *extra_columns)
-     .withColumn("bucket", account_bucket(buckets))
-     .repartition(buckets, "bucket")
-     .sortWithinPartitions("bucket", "accountId", *(extra_columns or ("ts",)))
-     .write.mode("errorifexists").partitionBy("bucket").parquet(target))
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists")
+    rows = series.select(*BALANCE_COLUMNS, *extra_columns)
+    folder = "accountId"
+    if layout == "bucket":
+        folder, rows = "bucket", rows.withColumn("bucket", account_bucket(buckets))
+    order = dict.fromkeys([folder, "accountId", *(extra_columns or ("ts",))])
+    written = hidden_path(root)
+    rows.hint("rebalance", folder).sortWithinPartitions(*order).write.partitionBy(folder).parquet(written)
+    move(spark, written, target)
     return version
 
 

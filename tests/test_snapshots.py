@@ -53,6 +53,12 @@ def test_incomplete_version_is_ignored(spark, table_root):
     assert snapshots.publish(spark, spark.createDataFrame(V0, BALANCE_SCHEMA), table_root) == 3
 
 
+def test_stopped_publish_uses_up_no_version(spark, table_root):
+    spark.createDataFrame(V0, BALANCE_SCHEMA).write.parquet(snapshots.hidden_path(table_root))
+    assert snapshots.list_versions(spark, table_root, complete_only=False) == [0, 1]
+    assert snapshots.publish(spark, spark.createDataFrame(V0, BALANCE_SCHEMA), table_root) == 2
+
+
 def test_history_diff_and_changed_accounts(spark, table_root):
     table = snapshots.read_versions(spark, table_root)
     assert [tuple(r) for r in snapshots.history(table).collect()] == [(0, 3, 2), (1, 3, 2)]
