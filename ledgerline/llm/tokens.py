@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,7 +14,6 @@ import numpy as np
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN = r"[^\W_]+"
 _SIGNS = f"(?:[^\\w{_BLANK}]|_)+"
-SEPARATOR = "\x00"
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,14 +21,40 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: The character that stands for each byte in the vocabulary of a byte-level BPE.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in set(_PRINTED))}
+
+
+class _Pieces(dict):
+    """Ids of pieces of text as bytes, encoded when first asked for; starts anew beyond `most` pieces."""
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.encode, self.most = encode, most
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordEncoder:
     """Ids of a tokenizers file whose words end in a marker, which lower-cases and drops white space.
 
-    Its split pattern never joins a run of letters and digits with signs beside it, nor anything
-    across white space, so those runs are encoded apart and put together again.
+    Its split pattern never joins anything across white space, nor a run of letters and digits with
+    signs beside it, so those are encoded apart and put together again. A run of letters alone is
+    one word to it and goes straight to its BPE model.
     """
 
     pieces = re.compile(f"'?{_RUN}|{_SIGNS}").findall
+    #: Characters whose lower case depends on their place, and those that only Python takes for white space.
+    whole_only = re.compile("[İΣ\x1c-\x1f]").search
 
     def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
@@ -36,38 +62,22 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
-        self.most = most
-        self.separator = self._whole(SEPARATOR)[0]
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in one text, parted by a character that none of them holds."""
-        ids = self._whole(f" {SEPARATOR} ".join(pieces))
-        ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
-        data, start, found = ids.tobytes(), 0, []
-        for end in ends.tolist():
-            found.append(data[4 * start:4 * end])
-            start = end + 1
-        self.cache.update(zip(pieces, found))
+        self.word = self.tokenizer.model.tokenize
+        self.cache = _Pieces(self._piece, most)
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isalpha():
+            signs = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return _packed([token.id for token in self.word(signs)])
+        parts = self.pieces(piece)
+        return self._whole(piece) if len(parts) == 1 else b"".join(map(self.cache.__getitem__, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            # Composed characters, and those whose lower case depends on their place, need the whole text.
-            if SEPARATOR in text or not text.isascii() and (not _composed(text) or "İ" in text or "Σ" in text):
-                out.append(self._whole(text).tobytes())
-                continue
-            pieces = self.pieces(text.lower())
-            if new := set(pieces).difference(self.cache):
-                if len(self.cache) + len(new) > self.most:
-                    self.cache.clear()
-                    new = set(pieces)
-                self._learn(list(new))
-            out.append(b"".join(map(self.cache.__getitem__, pieces)))
-        return out
+        return [self._whole(text) if self.whole_only(text) or not (text.isascii() or _composed(text))
+                else b"".join(map(self.cache.__getitem__, text.lower().split())) for text in texts]
 
 
 def _composed(text: str) -> bool:
@@ -80,10 +90,10 @@ class ByteEncoder:
     """Ids of a byte-level BPE tokenizers file, computed with tiktoken from the file's vocabulary.
 
     Its ids are in order of merging, which is all that tiktoken needs to give the same ids. A blank
-    belongs to the piece after it; runs of letters and digits are encoded apart from signs.
+    belongs to the word after it, and no token spans two words, so each distinct word is encoded once.
     """
 
-    pieces = re.compile(f"'?{_RUN}| ?{_RUN}| ?{_SIGNS}|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+").findall
+    pieces = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+").findall
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, path: str, most: int = 600_000):
@@ -92,25 +102,13 @@ class ByteEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {token["content"] for token in spec["added_tokens"]}
-        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        bytes_of = {chr(b): b for b in printed}
-        bytes_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printed))}
+        bytes_of = {sign: b for b, sign in BYTE_SIGNS.items()}
         ranks = {bytes(bytes_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
-        self.cache: dict[str, bytes] = {}
-        self.most = most
+        self.cache = _Pieces(lambda piece: _packed(self.encoding.encode_ordinary(piece)), most)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out, encode = [], self.encoding.encode_ordinary
-        for text in texts:
-            pieces = self.pieces(text)
-            if new := set(pieces).difference(self.cache):
-                if len(self.cache) + len(new) > self.most:
-                    self.cache.clear()
-                    new = set(pieces)
-                self.cache.update((piece, np.array(encode(piece), "<u4").tobytes()) for piece in new)
-            out.append(b"".join(map(self.cache.__getitem__, pieces)))
-        return out
+        return [b"".join(map(self.cache.__getitem__, self.pieces(text))) for text in texts]
 
 
 @lru_cache(maxsize=2)
