@@ -68,16 +68,19 @@ def approx_balance_quantiles(events: DataFrame, relative_error: float = 0.005) -
                               names=("p01", "p50", "p99"), relative_error=relative_error)
 
 
-def approx_heavy_accounts(events: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_heavy_accounts(events: DataFrame, share: float = 0.01, relative_error: float = 0.01) -> DataFrame:
     """Accounts carrying at least ``share`` of all known-type rows with an account.
 
-    One scan: a map-side combined count per account (each task holds one
-    counter per account it saw and spills when memory is short) and the
-    total as a scalar subquery over the same counts. Counts are exact, so the
-    estimate meets any error bound.
+    One pass with a frequent-items sketch, which tracks a fixed number of
+    accounts however many there are. It overstates a count by at most
+    3.5 / tracked of all rows, so ``tracked`` is set to keep that within
+    ``relative_error`` of the smallest count reported. No heavy account is missed.
     """
-    counts = (events.where(known_type_filter() & F.col("accountId").isNotNull())
-              .groupBy("accountId").agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.select(F.sum("_n")).scalar()
-    return (counts.where(F.col("_n") >= F.lit(share) * total)
-            .select("accountId", F.col("_n").cast("double").alias("estimatedRows")))
+    tracked = math.ceil(3.5 / (share * relative_error))
+    most = math.ceil(1 / (share * (1 - relative_error)))
+    sketched = (events.where(known_type_filter() & F.col("accountId").isNotNull())
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     F.expr(f"approx_top_k(accountId, {most}, {tracked})").alias("_top")))
+    return (sketched.select("_n", F.inline("_top").alias("accountId", "_rows"))
+            .where(F.col("_rows") >= F.lit(share) * F.col("_n"))
+            .select("accountId", F.col("_rows").cast("double").alias("estimatedRows")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.events import (
     ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, known_type_filter,
 )
-from ledgerline.functions.time import utc_hour
+from ledgerline.functions.time import utc_date, utc_hour
 
 MONEY = "decimal(38,2)"
 
@@ -76,35 +76,31 @@ def peak_hours(events: DataFrame, k: int = 10) -> DataFrame:
 def traffic_spikes(events: DataFrame, z: float = 3.0, lookback_hours: int = 24) -> DataFrame:
     """Hours whose count per type is far above the previous day's norm.
 
-    Per type, every UTC hour from its first to its last dated hour is on the
-    grid (zero-filled). An hour with at least ``lookback_hours`` earlier grid
-    hours is compared with the mean m and sample deviation s of those hours;
-    it is a spike when s > 0 and its count exceeds m + z*s.
+    An hour at least ``lookback_hours`` after its type's first is compared with
+    the mean m and sample deviation s of the hours just before it, where hours
+    without events count 0. It is a spike when s > 0 and its count exceeds
+    m + z*s. An hour without events never is, so only hours that have some are
+    kept, and the zeros enter through the number of hours that sums are divided by.
     """
-    hour_start = F.timestamp_seconds(
-        F.floor(F.unix_seconds("ts") / F.lit(3600)) * F.lit(3600))
+    hour = F.floor(F.unix_seconds("ts") / F.lit(3600))
     counts = (known_events(events).where(F.col("ts").isNotNull())
-              .groupBy("eventType", hour_start.alias("hourStart"))
-              .agg(F.count(F.lit(1)).alias("c")))
-    span = counts.groupBy("eventType").agg(F.min("hourStart").alias("_lo"), F.max("hourStart").alias("_hi"))
-    grid = span.select("eventType", F.explode(
-        F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hourStart"))
-    filled = (grid.join(counts, ["eventType", "hourStart"], "left")
-              .withColumn("c", F.coalesce(F.col("c"), F.lit(0)).cast("long")))
-    w = Window.partitionBy("eventType").orderBy("hourStart")
-    back = w.rowsBetween(-lookback_hours, -1)
-    scored = filled.select(
-        "eventType", "hourStart", "c",
-        F.row_number().over(w).alias("_pos"),
-        F.avg("c").over(back).alias("_m"),
-        F.stddev_samp("c").over(back).alias("_s"))
-    spikes = scored.where((F.col("_pos") > lookback_hours) & (F.col("_s") > 0)
-                          & (F.col("c") > F.col("_m") + F.lit(z) * F.col("_s")))
-    from ledgerline.functions.time import utc_date
-
-    return spikes.select(utc_date("hourStart").alias("date"), utc_hour("hourStart").alias("hour"),
-                         "eventType", F.col("c").alias("eventCount"),
-                         ((F.col("c") - F.col("_m")) / F.col("_s")).alias("zScore"))
+              .groupBy("eventType", hour.alias("_hour"))
+              .agg(F.count(F.lit(1)).alias("eventCount")))
+    by_type = Window.partitionBy("eventType").orderBy("_hour")
+    back = by_type.rangeBetween(-lookback_hours, -1)
+    count = F.col("eventCount").cast("decimal(18,0)")
+    total, squares = F.coalesce(F.sum(count).over(back), F.lit(0)), F.coalesce(F.sum(count * count).over(back), F.lit(0))
+    scored = counts.select(
+        "eventType", "_hour", "eventCount",
+        F.min("_hour").over(by_type).alias("_first"),
+        (total.cast("double") / lookback_hours).alias("_m"),
+        (squares * lookback_hours - total * total).cast("double").alias("_spread"))
+    deviation = F.sqrt(F.col("_spread") / (lookback_hours * (lookback_hours - 1)))
+    start = F.timestamp_seconds(F.col("_hour") * 3600)
+    return (scored.where((F.col("_hour") - F.col("_first") >= lookback_hours) & (F.col("_spread") > 0)
+                         & (F.col("eventCount") > F.col("_m") + F.lit(z) * deviation))
+            .select(utc_date(start).alias("date"), utc_hour(start).alias("hour"), "eventType", "eventCount",
+                    ((F.col("eventCount") - F.col("_m")) / deviation).alias("zScore")))
 
 
 def daily_active_accounts(events: DataFrame) -> DataFrame:
