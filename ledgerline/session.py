@@ -15,7 +15,8 @@ def ledger_session(master: str | None = None, app_name: str = "ledgerline",
     pinned to UTC only so that displayed timestamps read as UTC. AQE stays on
     so that shuffle partitions are coalesced and skewed joins are split at run
     time, even where splitting costs an extra shuffle after the join (a hot
-    account joined to its per-account values is worth it).
+    account joined to its per-account values is worth it). Streams keep their
+    state in RocksDB on the executors' disks, since it grows with the accounts.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,8 @@ def ledger_session(master: str | None = None, app_name: str = "ledgerline",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
