@@ -155,7 +155,7 @@ def _episodes(events: DataFrame, policy: SplitPolicy) -> DataFrame:
     flagged = (carried.where(F.col("accountId").isNotNull())
                .withColumn("_neg", neg)
                .withColumn("_start", (F.col("_neg") & ~prev_neg).cast("int")))
-    starts = LedgerSeries(rows=flagged, split_chunks=series.split_chunks)
+    starts = LedgerSeries(rows=flagged)
     numbered = running_count(starts, "_start", "episodeNo")
     in_run = F.col("_neg")
     per = (numbered.where(F.col("episodeNo") > 0)

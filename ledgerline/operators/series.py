@@ -12,11 +12,10 @@ A settlement account can hold a large share of all rows, so this module splits
 such heavy accounts into time chunks and runs the window per
 (account, chunk):
 
-1. Count rows per account (a map-side combined aggregate) and split the
-   heaviest accounts above ``chunk_rows``, at most ``max_split_accounts`` of
-   them, so the split list is safe to broadcast. An account left whole for
-   lack of room has fewer rows than each of the split ones, so it holds at
-   most ``total / max_split_accounts`` rows.
+1. Count rows per account (a map-side combined aggregate) and split every
+   account that has more than ``chunk_rows`` rows and more than one in
+   ``least_share`` of all rows. Fewer than ``least_share`` accounts can have
+   such a share, so the split list is safe to broadcast.
 2. Rows of a split account get a chunk id from their time (``chunk_seconds``
    buckets, undated rows first); other accounts form one chunk.
 3. Per split chunk, sum the deltas and count the rows; a small window over
@@ -48,15 +47,15 @@ UNDATED_CHUNK = -(2 ** 62)
 class SplitPolicy:
     """When and how finely heavy accounts are split for per-account windows.
 
-    An account with more than ``chunk_rows`` rows is split, at most
-    ``max_split_accounts`` of them (the heaviest). Its rows are cut into
+    An account is split when it has more than ``chunk_rows`` rows and more than
+    one in ``least_share`` of the log's. Its rows are cut into
     ``chunk_seconds`` time buckets: one-second buckets keep even a burst of a
     settlement account to a task-sized chunk, while the chunk table (one row
     per busy second of a split account) stays far smaller than the rows.
     """
 
     chunk_rows: int = 1_000_000
-    max_split_accounts: int = 10_000
+    least_share: int = 1_000_000
     chunk_seconds: int = 1
 
 
@@ -87,16 +86,14 @@ def movements(events: DataFrame) -> DataFrame:
 
 @dataclass
 class LedgerSeries:
-    """The running-balance rows plus the chunk layout they were computed with.
+    """The running-balance rows, with the chunks they were computed in.
 
     ``rows`` has accountId, ts, date, eventType, eventId, delta,
     runningBalance and seq, plus the internal ``_ak`` (account key), ``_chunk``
-    and ``_kind`` columns. ``split_chunks`` lists (``_ak``, ``_chunk``) of the
-    split accounts.
+    and ``_kind`` columns.
     """
 
     rows: DataFrame
-    split_chunks: DataFrame
 
     def split_rows(self) -> DataFrame:
         """Rows of split accounts only.
@@ -134,8 +131,8 @@ def chunk_accounts(rows: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> Dat
     """Add ``_ak`` (account key) and ``_chunk``: heavy accounts split by time bucket."""
     keyed = rows.withColumn("_ak", account_key("accountId"))
     counts = keyed.groupBy("_ak").agg(F.count(F.lit(1)).alias("_n"))
-    split_accounts = (counts.where(F.col("_n") > policy.chunk_rows)
-                      .orderBy(F.desc("_n"), "_ak").limit(policy.max_split_accounts)
+    total = counts.select(F.sum("_n")).scalar()
+    split_accounts = (counts.where((F.col("_n") > policy.chunk_rows) & (F.col("_n") * policy.least_share > total))
                       .select("_ak", F.lit(True).alias("_split")))
     bucket = F.floor(epoch_seconds("ts") / F.lit(policy.chunk_seconds)).cast("long")
     chunk = (F.when(F.col("_split").isNull(), F.lit(WHOLE_ACCOUNT).cast("long"))
@@ -174,7 +171,7 @@ def running_totals(chunked: DataFrame, order: list[Column], sums: tuple[str, ...
     joined = chunked.join(offsets, ["_ak", "_chunk"], "left")
     keep = [c for c in chunked.columns]
     rows = joined.select(*keep, *extra)
-    return LedgerSeries(rows=rows, split_chunks=chunk_totals.select("_ak", "_chunk"))
+    return LedgerSeries(rows=rows)
 
 
 def ledger_series(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> LedgerSeries:
@@ -184,7 +181,7 @@ def ledger_series(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> Le
     balance = F.when(F.col("_nn_delta") > 0, F.col("_run_delta")).cast("decimal(30,2)")
     rows = totals.rows.select("_ak", "_chunk", "_kind", "accountId", "ts", "date", "eventType", "eventId",
                               "delta", balance.alias("runningBalance"), "seq")
-    return LedgerSeries(rows=rows, split_chunks=totals.split_chunks)
+    return LedgerSeries(rows=rows)
 
 
 def published_series(balances: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> LedgerSeries:
@@ -206,7 +203,7 @@ def published_series(balances: DataFrame, policy: SplitPolicy = DEFAULT_POLICY)
     rows = totals.rows
     if "_given_seq" in rows.columns:
         rows = rows.drop("seq").withColumnRenamed("_given_seq", "seq")
-    return LedgerSeries(rows=rows, split_chunks=totals.split_chunks)
+    return LedgerSeries(rows=rows)
 
 
 def running_count(series: LedgerSeries, flag: str, name: str) -> DataFrame:

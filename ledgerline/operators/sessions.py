@@ -24,13 +24,13 @@ def activity_sessions(events: DataFrame, gap_minutes: int = 30, policy: SplitPol
     """
     gap = gap_minutes * 60 * 1_000_000
     series = ledger_series(events, policy)
-    dated = LedgerSeries(rows=series.rows.where(F.col("ts").isNotNull()), split_chunks=series.split_chunks)
+    dated = LedgerSeries(rows=series.rows.where(F.col("ts").isNotNull()))
     carried = dated.chunk_carry(F.col("ts"), "_carry_ts")
     within = Window.partitionBy("_ak", "_chunk").orderBy("seq")
     previous = F.coalesce(F.lag("ts").over(within), F.col("_carry_ts"))
     flagged = carried.withColumn(
         "_start", F.when(previous.isNull() | (F.unix_micros("ts") - F.unix_micros(previous) > gap), 1).otherwise(0))
-    numbered = running_count(LedgerSeries(rows=flagged, split_chunks=series.split_chunks), "_start", "_session")
+    numbered = running_count(LedgerSeries(rows=flagged), "_start", "_session")
     return (numbered.where(F.col("accountId").isNotNull())
             .groupBy("accountId", "_session")
             .agg(F.min("ts").alias("sessionStart"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"))

@@ -22,7 +22,7 @@ def batch(spark, data_dir):
 
 @pytest.mark.parametrize("seconds", [1, 6 * 3600])
 def test_split_accounts_give_the_plain_result(log, seconds):
-    split = SplitPolicy(chunk_rows=200, max_split_accounts=20, chunk_seconds=seconds)
+    split = SplitPolicy(chunk_rows=200, chunk_seconds=seconds)
     assert balances.balance_trends(log).exceptAll(balances.balance_trends(log, split)).count() == 0
     assert balances.balance_trends(log, split).exceptAll(balances.balance_trends(log)).count() == 0
     for report in (overdrafts.overdraft_analysis, overdrafts.first_overdraft, overdrafts.overdraft_episodes):

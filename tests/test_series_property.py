@@ -55,7 +55,7 @@ def brute_force(rows):
        chunk_seconds=st.sampled_from([1, 3600]))
 def test_running_balance_matches_brute_force(spark, rows, chunk_rows, chunk_seconds):
     events = with_event_time(spark.createDataFrame([(*r, None) for r in rows], EVENT_SCHEMA))
-    policy = SplitPolicy(chunk_rows=chunk_rows, max_split_accounts=2, chunk_seconds=chunk_seconds)
+    policy = SplitPolicy(chunk_rows=chunk_rows, chunk_seconds=chunk_seconds)
     got = Counter((r.accountId, r.ts, r.delta, r.runningBalance)
                   for r in ledger_series(events, policy).rows.select("accountId", "ts", "delta", "runningBalance").collect())
     assert got == brute_force(rows)
