@@ -88,6 +88,20 @@ def test_packing_loses_no_token_and_fills_sequences(documents, empty):
     assert packing.pack_documents(empty, tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+def test_packing_brings_neighbours_together_from_all_partitions(spark):
+    rng = random.Random(4)
+    common = ["the", "house", "near", "a", "river", "and", "we", "walk", "home", "again"]
+    themes = [["".join(rng.choices("bcdfgklmnprst", k=6)) for _ in range(12)] for _ in range(60)]
+    # The two documents of a theme are read by different tasks. A sequence has room for about two, and
+    # one that fills up what another pair leaves free is parted from its own.
+    rows = [(half * 60 + i, " ".join(rng.choices(common, k=30) + rng.sample(theme, 10)))
+            for half in (0, 1) for i, theme in enumerate(themes)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id long, text string")
+    pieces = packing.pack_documents(frame, tokenizer_file("byte_bpe_50k.json"), size=128, shard_tokens=600).toPandas()
+    held = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert sum(bool(held[i] & held[60 + i]) for i in range(60)) > 40
+
+
 def components(texts):
     sets = [frozenset(tuple(w[i:i + 5]) for i in range(len(w) - 4)) if len(w) >= 5 else frozenset([tuple(w)] if w else [])
             for w in ((text or "").encode().lower().split() for text in texts)]
