@@ -172,6 +172,23 @@ def test_licences_are_found_where_they_stand(spark):
     assert found == [(1, 3, 3, "apache-2"), (2, 2, 6, "cc-by-nc,mit"), (0, None, None, ""), (0, None, None, ""), (0, None, None, "gpl-3"), (0, None, None, "")]
 
 
+def test_licences_are_found_by_notice_url_id_and_passage(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "Licensed under MIT or Apache-2.0": "apache-2,mit",
+        "This is MIT licensed.": "mit",
+        "License: BSD-3-Clause": "bsd-3",
+        "See https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": "bsd",
+        "Apache License, 2-clause BSD license": "bsd-2",
+        "GNU General Public License as published by the Free Software Foundation, either version 2 of": "gpl-2",
+        "A driving license, and a talk at MIT about the Apache people": "",
+    }
+    rows = license_scan.scan_licenses(spark.createDataFrame([(text,) for text in expected], "text string"))
+    assert {r["text"]: r["labels"] for r in rows.select("text", "licenses.labels").collect()} == expected
+
+
 def test_model_scores_equal_counts(documents, empty):
     model = ngram_model.train(documents)
     tokens = [[*(r["text"] or "").encode().lower().split(), b" "] for r in documents.collect()]
