@@ -1,4 +1,4 @@
-"""Score texts with a bigram model kept in Elias-Fano coded, memory-mapped trie files."""
+"""Score texts with a trigram model kept in Elias-Fano coded, memory-mapped trie files."""
 
 from __future__ import annotations
 
@@ -23,6 +23,9 @@ END = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 STEPS = 16  # a unit of log10 in quantised probabilities
 SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+#: What tasks send of each shard's counts, and how it is stored.
+COUNTS = {"words": "u8", "word_counts": "u4", "pairs": "u8", "pair_counts": "u4",
+          "heads": "u8", "follow": "u4", "thirds": "u4", "triple_counts": "u4"}
 
 
 class MonotoneList:
@@ -103,26 +106,30 @@ def _quantised(shares: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log10(np.maximum(shares, 1e-15)) * STEPS), 0, 255).astype("u1")
 
 
-def build_level(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
-                least_count: int, discount: float) -> list[np.ndarray]:
-    """One shard of the trie: its words with counts, its contexts with what they leave to single words,
-    and below each context its following words with their discounted shares.
+def _level(context: np.ndarray, contexts: int, halves: np.ndarray, counts: np.ndarray, discount: float) -> list[np.ndarray]:
+    """What follows each context: the share it leaves to shorter ones, its words, their discounted shares.
 
-    `pairs` hold the context's and the word's half hashes. A following word is stored as the
-    context's place and its half hash, so that each context's run is one ascending stretch of the
-    level. Pairs seen fewer than `least_count` times leave their share to single words.
+    A following word is stored as the context's place and its half hash, so that each context's run is
+    one ascending stretch of the level. A context that nothing follows leaves all.
     """
-    heads = pairs >> HALF
-    first = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]])) if len(pairs) else np.empty(0, "i8")
-    seen = np.add.reduceat(pair_counts, first).astype("f8") if len(first) else np.empty(0)
-    place = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(pairs))))
-    kept = pair_counts >= least_count
-    share = (pair_counts[kept] - discount) / seen[place[kept]]
-    levels = _quantised(share)
-    given = np.bincount(place[kept], 10.0 ** (-levels.astype("f8") / STEPS), len(first))
-    runs = (place[kept].astype("u8") << HALF) | (pairs[kept] & np.uint64(0xFFFFFFFF))
-    return [*MonotoneList.encode(words), counts.astype("u8"), *MonotoneList.encode(heads[first]),
-            _quantised(np.clip(1 - given, 1e-6, 1)), *MonotoneList.encode(runs), levels]
+    seen = np.bincount(context, counts, contexts)
+    levels = _quantised((counts - discount) / seen[context])
+    given = np.bincount(context, 10.0 ** (-levels.astype("f8") / STEPS), contexts)
+    runs = (context.astype("u8") << HALF) | halves.astype("u8")
+    return [_quantised(np.clip(1 - given, 1e-6, 1)), *MonotoneList.encode(runs), levels]
+
+
+def build_trie(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
+               triples: np.ndarray, triple_counts: np.ndarray, discount: float) -> list[np.ndarray]:
+    """One shard of the trie: its words with counts, what follows each word, and what follows each pair.
+
+    `pairs` hold the half hashes of two words, `triples` the place of a pair and the third word's half hash.
+    """
+    heads, context = np.unique(pairs >> HALF, return_inverse=True)
+    half = np.uint64(0xFFFFFFFF)
+    return [*MonotoneList.encode(words), counts.astype("u8"), *MonotoneList.encode(heads),
+            *_level(context, len(heads), pairs & half, pair_counts, discount),
+            *_level((triples >> HALF).astype("i8"), len(pairs), triples & half, triple_counts, discount)]
 
 
 def write_arrays(path: str, arrays: list[np.ndarray]) -> None:
@@ -159,21 +166,36 @@ class Shard:
         a = map_arrays(path)
         part = lambda i: MonotoneList(int(a[i][0]), int(a[i][1]), *a[i + 1:i + 4])
         self.words, self.counts, self.contexts, self.left, self.runs, self.levels = part(0), a[4], part(5), a[9], part(10), a[14]
+        self.pair_left, self.pair_runs, self.pair_levels = a[15], part(16), a[20]
 
     def count(self, words: np.ndarray) -> np.ndarray:
         place = self.words.find(words)
         return np.where(place >= 0, self.counts[place], 0) if len(self.counts) else np.zeros(len(words), "u8")
 
+    def _pair(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of each pair's first word among the contexts and of the pair, -1 for unknown ones."""
+        context, place = self.contexts.find(pairs >> HALF), np.full(len(pairs), -1, "i8")
+        known = np.flatnonzero(context >= 0)
+        place[known] = self.runs.find((context[known].astype("u8") << HALF) | (pairs[known] & np.uint64(0xFFFFFFFF)))
+        return context, place
+
     def shares(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Share of each pair's word after its context, and the share that the context leaves to single words."""
-        own, left = np.zeros(len(pairs)), np.ones(len(pairs))
-        context = self.contexts.find(pairs >> HALF)
-        known = np.flatnonzero(context >= 0)
-        left[known] = 10.0 ** (-self.left[context[known]].astype("f8") / STEPS)
-        place = self.runs.find((context[known].astype("u8") << HALF) | (pairs[known] & np.uint64(0xFFFFFFFF)))
-        hit = place >= 0
-        own[known[hit]] = 10.0 ** (-self.levels[place[hit]].astype("f8") / STEPS)
-        return own, left
+        context, place = self._pair(pairs)
+        return _share(self.levels, place, 0.0), _share(self.left, context, 1.0)
+
+    def third_shares(self, pairs: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Share of each third word after its pair, and the share that the pair leaves to shorter contexts."""
+        _, pair = self._pair(pairs)
+        place, known = np.full(len(pairs), -1, "i8"), np.flatnonzero(pair >= 0)
+        place[known] = self.pair_runs.find((pair[known].astype("u8") << HALF) | thirds[known])
+        return _share(self.pair_levels, place, 0.0), _share(self.pair_left, pair, 1.0)
+
+
+def _share(levels: np.ndarray, place: np.ndarray, unknown: float) -> np.ndarray:
+    out, known = np.full(len(place), unknown), np.flatnonzero(place >= 0)
+    out[known] = 10.0 ** (-levels[place[known]].astype("f8") / STEPS)
+    return out
 
 
 @lru_cache(maxsize=4096)
@@ -205,8 +227,16 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tokens, ((before >> HALF) << HALF) | (tokens >> HALF), starts
 
 
-def train(documents: DataFrame, least_count: int = 2, discount: float = 0.75, hold: int = 4_000_000) -> NgramModel:
-    """Count all words and word pairs of every `text` and build the trie's shards from them.
+def _triples(pairs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the tokens with two tokens of their text before them, those two as a pair, and the token's half hash."""
+    inner = np.ones(len(pairs), bool)
+    inner[starts] = False
+    at = np.flatnonzero(inner)
+    return at, pairs[at - 1], pairs[at] & np.uint64(0xFFFFFFFF)
+
+
+def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000) -> NgramModel:
+    """Count all words, word pairs and runs of three words of every `text` and build the trie's shards from them.
 
     Tasks count what they read and send the counts on by range of hash, so that a shard holds a
     word's count along with all that follows it; even the commonest word sends one count a task and
@@ -221,50 +251,65 @@ def train(documents: DataFrame, least_count: int = 2, discount: float = 0.75, ho
     store.create_dir(name)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def send() -> Iterator[pa.RecordBatch]:
-            for level, parts in enumerate(zip(*held)):
-                keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-                bounds = np.searchsorted(_shard_of(keys, shards), np.arange(shards + 1, dtype="u8"))
-                full = np.flatnonzero(np.diff(bounds))
-                cut = lambda a: pa.array([a[bounds[s]:bounds[s + 1]].tobytes() for s in full], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(np.full(len(full), level, "i4")),
-                                                  cut(keys), cut(counts.astype("u4"))], names=["shard", "level", "keys", "counts"])
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def send() -> pa.RecordBatch:
+            tokens, pairs, heads, thirds = map(np.concatenate, zip(*held))
             held.clear()
+            bounds = lambda keys: np.searchsorted(_shard_of(keys, shards), np.arange(shards + 1, dtype="u8"))
+            cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
+            columns = []
+            for keys, counts in (np.unique(x, return_counts=True) for x in (tokens, pairs)):
+                columns += [cut(keys, bounds(keys)), cut(counts.astype("u4"), bounds(keys))]
+            # A pair is sent once, with the number of different words that follow it.
+            heads, place = np.unique(heads, return_inverse=True)
+            triples, counts = np.unique((place.astype("u8") << HALF) | thirds, return_counts=True)
+            follow, at = np.bincount((triples >> HALF).astype("i8"), minlength=len(heads)), bounds(heads)
+            ends = np.append(0, np.cumsum(follow))[at]
+            columns += [cut(heads, at), cut(follow.astype("u4"), at), cut(triples.astype("u4"), ends), cut(counts.astype("u4"), ends)]
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype="i4")), *columns], names=["shard", *COUNTS])
 
         for batch in batches:
             for rows in slices(batch, "text"):
-                held.append(_tokens(rows.column("text").to_pylist())[:2])
-                if sum(len(tokens) for tokens, _ in held) >= hold:
-                    yield from send()
+                tokens, pairs, starts = _tokens(rows.column("text").to_pylist())
+                held.append((tokens, pairs, *_triples(pairs, starts)[1:]))
+                if sum(len(own[0]) for own in held) >= hold:
+                    yield send()
         if held:
-            yield from send()
+            yield send()
 
     def build(table: pa.Table) -> pa.Table:
-        levels = table.column("level").to_numpy()
-        gather = lambda level, column, kind: np.frombuffer(
-            b"".join(x for x, at in zip(table.column(column).to_pylist(), levels) if at == level), kind)
-        words, counts = _totals(gather(0, "keys", "u8"), gather(0, "counts", "u4"))
-        pairs, pair_counts = _totals(gather(1, "keys", "u8"), gather(1, "counts", "u4"))
+        gather = lambda column: np.frombuffer(b"".join(table.column(column).to_pylist()), COUNTS[column])
+        words, counts = _totals(gather("words"), gather("word_counts"))
+        pairs, pair_counts = _totals(gather("pairs"), gather("pair_counts"))
+        place = np.searchsorted(pairs, np.repeat(gather("heads"), gather("follow")))
+        triples, triple_counts = _totals((place.astype("u8") << HALF) | gather("thirds"), gather("triple_counts"))
         path = f"{folder}/{uuid.uuid4().hex}"  # a repeated task writes a file of its own
-        write_arrays(path, build_level(words, counts, pairs, pair_counts, least_count, discount))
+        write_arrays(path, build_trie(words, counts, pairs, pair_counts, triples, triple_counts, discount))
         return pa.table({"shard": table.column("shard")[:1], "path": [path], "tokens": [int(counts.sum())], "types": [len(words)]})
 
-    sent = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "shard int, level int, keys binary, counts binary")
+    sent = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(
+        count, "shard int, " + ", ".join(f"{name} binary" for name in COUNTS))
     built = {row["shard"]: row for row in sent.groupBy("shard").applyInArrow(build, "shard int, path string, tokens long, types long").collect()}
     return NgramModel(tuple(built[s]["path"] if s in built else "" for s in range(shards)),
                       sum(row["tokens"] for row in built.values()), sum(row["types"] for row in built.values()))
 
 
-def _by_shard(model: NgramModel, keys: np.ndarray, ask, outputs: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Ask each shard for its part of the distinct keys; gives the answers and where each key's stands."""
+def _by_shard(model: NgramModel, keys: np.ndarray, ask, outputs: int, thirds: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Ask each shard for its part of the distinct keys; gives the answers and where each key's stands.
+
+    With `thirds`, the keys are pairs and asked along with the word after them.
+    """
     distinct, places = np.unique(keys, return_inverse=True)
+    more = None
+    if thirds is not None:
+        triples, places = np.unique((places.astype("u8") << HALF) | thirds, return_inverse=True)
+        distinct, more = distinct[(triples >> HALF).astype("i8")], triples & np.uint64(0xFFFFFFFF)
     out = [np.zeros(len(distinct)) for _ in range(outputs - 1)] + [np.ones(len(distinct)) if outputs > 1 else np.zeros(len(distinct))]
     bounds = np.searchsorted(_shard_of(distinct, len(model.paths)), np.arange(len(model.paths) + 1, dtype="u8"))
     for path, a, b in zip(model.paths, bounds[:-1], bounds[1:]):
         if path and a < b:
-            for column, answer in zip(out, ask(_shard(path), distinct[a:b])):
+            for column, answer in zip(out, ask(_shard(path), distinct[a:b], *(() if more is None else (more[a:b],)))):
                 column[a:b] = answer
     return out, places
 
@@ -272,8 +317,9 @@ def _by_shard(model: NgramModel, keys: np.ndarray, ask, outputs: int) -> tuple[l
 def score_texts(documents: DataFrame, model: NgramModel, held_out: Column | None = None, smoothing: float = 0.1) -> DataFrame:
     """Score every whole `text` under the model: a row per document.
 
-    `score` is the log10 probability of the text's words and its end, each after the word before:
-    the discounted share of the pair, plus what the context leaves times the word's own share.
+    `score` is the log10 probability of the text's words and its end, each after the two words before:
+    the discounted share of the three, plus what the first two leave times the discounted share of the
+    last pair, plus what its first word leaves times the word's own share.
     `base_score` takes the words' own smoothed shares alone. Also `n_tokens` (with the end),
     `n_known` (those seen in training) and `train_tokens`. `held_out` is passed through.
 
@@ -289,12 +335,16 @@ def score_texts(documents: DataFrame, model: NgramModel, held_out: Column | None
                 counts = counts[at]
                 (own, left), at = _by_shard(model, pairs, Shard.shares, 2)
                 alone = (counts + smoothing) / whole
+                after = own[at] + left[at] * alone
+                third, heads, halves = _triples(pairs, starts)
+                (own, left), at = _by_shard(model, heads, Shard.third_shares, 2, halves)
+                after[third] = own[at] + left[at] * after[third]
                 total = lambda values: np.add.reduceat(values, starts)
                 sizes = np.diff(np.append(starts, len(tokens)))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), pa.array(total((counts > 0).astype("i8"))),
                      pa.array(np.full(len(sizes), model.tokens, "i8")), pa.array(total(np.log10(alone))),
-                     pa.array(total(np.log10(own[at] + left[at] * alone)))],
+                     pa.array(total(np.log10(after)))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"),

@@ -84,7 +84,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of each document under a bigram model of nine tenths of them."""
+    """Log probability of each document under a trigram model of nine tenths of them."""
     documents, held_out = table(spark, folder, "documents").select("doc_id", "text"), document_fold(10) == 0
     return ngram_model.score_texts(documents, ngram_model.train(documents.where(~held_out)), held_out)
 

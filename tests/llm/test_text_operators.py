@@ -204,6 +204,31 @@ def test_model_scores_equal_counts(documents, empty):
     assert ngram_model.score_texts(documents, ngram_model.train(empty)).count() == documents.count()
 
 
+def test_model_shares_follow_counts_of_one_two_and_three_words(spark):
+    texts = ["a b c", "a b c", "a b d", "x b e", ""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    runs = [collections.Counter() for _ in range(3)]
+    for text in texts:
+        own = [" ", *text.split(), " "]
+        for n in range(3):
+            runs[n].update(tuple(own[i - n:i + 1]) for i in range(max(n, 1), len(own)))
+    whole = sum(runs[0].values()) + 0.1 * (len(runs[0]) + 1)
+
+    def share(context, word):
+        if not context:
+            return (runs[0][word,] + 0.1) / whole
+        follow = {run[-1]: n for run, n in runs[len(context)].items() if run[:-1] == context}
+        seen = sum(follow.values())
+        own = (follow[word] - 0.75) / seen if word in follow else 0
+        return own + (0.75 * len(follow) / seen if seen else 1) * share(context[1:], word)
+
+    for row in ngram_model.score_texts(frame, ngram_model.train(frame)).collect():
+        own = [" ", *texts[row["doc_id"]].split(), " "]
+        expected = sum(math.log10(share(tuple(own[max(0, i - 2):i]), own[i])) for i in range(1, len(own)))
+        # Shares are stored in steps of a sixteenth of a power of ten.
+        assert math.isclose(row["score"], expected, abs_tol=0.05 * len(own))
+
+
 def test_sorted_lists_find_what_they_hold():
     rng = np.random.default_rng(1)
     for count, top in ((0, 9), (1, 2 ** 63), (900, 1000), (5000, 2 ** 64 - 1)):
