@@ -82,7 +82,8 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=HOST_RULES, most_lab
     gradient-boosted trees, which learn from `labelled` (`url`, `blocked`) how unwanted URLs are
     built: lengths, depth, digits, hyphens, entropy, parameters and how often a host suffix is
     blocked. `score` is the trees' probability of `block`. They fit on at most `most_labelled` URLs
-    of either label, picked by hash; suffix statistics count all labelled URLs.
+    of either label, picked by hash and weighted by how many of the label each stands for; suffix
+    statistics count all labelled URLs.
 
     Needs `url`; other columns pass through, except one named like `into`. Null and odd URLs have an
     empty host and path, fit no rule and are scored like the rest. If `labelled` lacks either label,
@@ -104,12 +105,14 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=HOST_RULES, most_lab
                                    F.log1p(F.col("n") / float(totals["n"])).alias("suffix_share"))
         described = lambda frame: (lexical_features(frame).withColumn("suffix", _suffix(F.col("host")))
                                    .join(suffixes, "suffix", "left").fillna({"suffix_rate": mean, "suffix_share": 0.0}))
-        picked = [known.where(F.col("blocked") == label).orderBy(F.xxhash64("url"), "url").limit(most_labelled) for label in (0.0, 1.0)]
-        sample = described(picked[0].unionByName(picked[1])).select("blocked", *FEATURES)
+        known_of = {0.0: totals["n"] - totals["bad"], 1.0: totals["bad"]}
+        picked = [known.where(F.col("blocked") == label).orderBy(F.xxhash64("url"), "url").limit(most_labelled)
+                  .withColumn("weight", F.lit(n / min(n, most_labelled))) for label, n in known_of.items()]
+        sample = described(picked[0].unionByName(picked[1])).select("blocked", "weight", *FEATURES)
         # Fitting passes over this bounded table many times, so it is stored rather than described anew.
         sample = stored(sample.coalesce(2), "url-sample")
         assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-        learner = GBTClassifier(labelCol="blocked", featuresCol="_features", predictionCol="_predicted",
+        learner = GBTClassifier(labelCol="blocked", weightCol="weight", featuresCol="_features", predictionCol="_predicted",
                                 maxIter=trees, maxDepth=depth, seed=7)
         learner = learner.setRawPredictionCol("_raw").setProbabilityCol("_probability")
         model = learner.fit(assemble.transform(sample))

@@ -20,6 +20,16 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert url_filter.judge_urls(pages.limit(0), labelled).count() == 0
 
 
+def test_a_capped_sample_keeps_the_share_of_unwanted_urls(spark):
+    # All URLs look alike to the features; one in ten is unwanted.
+    rows = [(f"https://site.example.org/en/{i}", float(i % 10 == 0)) for i in range(1000, 2000)]
+    labelled = spark.createDataFrame(rows, "url string, blocked double")
+    pages = labelled.select("url").limit(50)
+    for most in (1000, 100):
+        score = url_filter.judge_urls(pages, labelled, rules=url_filter.HOST_RULES[:1], most_labelled=most).agg({"filter.score": "avg"}).first()[0]
+        assert 0.02 < score < 0.25
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(400, 12)).astype("f4")
