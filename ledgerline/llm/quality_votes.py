@@ -39,8 +39,8 @@ def term_vectors(texts: list[bytes]) -> np.ndarray:
 class NeighbourVote:
     """Labelled documents as points of a latent-semantic space; the nearest `k` vote on a text."""
 
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, size: int = 32, k: int = 15):
-        self.k, self.labels = min(k, len(labels)), labels.astype("f4")
+    def __init__(self, vectors: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, size: int = 32, k: int = 15):
+        self.k, self.labels, self.stands_for = min(k, len(labels)), labels.astype("f4"), stands_for.astype("f4")
         self.mean = vectors.mean(0)
         _, axes = np.linalg.eigh(np.cov((vectors - self.mean).T.astype("f8")))
         self.axes = np.ascontiguousarray(axes[:, ::-1][:, :size], "f4")
@@ -51,12 +51,12 @@ class NeighbourVote:
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
 
     def scores(self, vectors: np.ndarray, block: int = 256) -> np.ndarray:
-        """Share of label 1 among the nearest neighbours, weighted by cosine; all cosines are exact."""
+        """Share of label 1 among the nearest neighbours, weighted by cosine and by how many documents each stands for."""
         out = np.empty(len(vectors))
         for at in range(0, len(vectors), block):
             near = self._points(vectors[at:at + block]) @ self.points.T
             best = np.argpartition(-near, self.k - 1, axis=1)[:, :self.k]
-            weight = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 4
+            weight = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 4 * self.stands_for[best]
             out[at:at + block] = (weight * self.labels[best]).sum(1) / weight.sum(1)
         return np.clip(out, 0, 1)
 
@@ -64,6 +64,7 @@ class NeighbourVote:
 def fit_votes(labelled: DataFrame, most_labelled: int = 2000) -> NeighbourVote | None:
     """Learn from `labelled` (`text`, `label` 0 or 1), at most `most_labelled` rows of either label by hash.
 
+    A row's vote counts for as many rows as its label has for each one picked.
     Gives None if either label is missing.
     """
     known = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
@@ -80,8 +81,10 @@ def fit_votes(labelled: DataFrame, most_labelled: int = 2000) -> NeighbourVote |
     labels = rows.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         return None
+    known_of = dict(known.groupBy("label").count().collect())
+    stands_for = np.array([known_of[0], known_of[1]]) / np.bincount(labels, minlength=2)
     vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist()), "f4").reshape(len(labels), TERMS)
-    return NeighbourVote(vectors, labels)
+    return NeighbourVote(vectors, labels, stands_for[labels])
 
 
 def score_quality(documents: DataFrame, model: NeighbourVote | None, into: str = "quality_score") -> DataFrame:

@@ -250,3 +250,13 @@ def test_votes_tell_held_out_junk_from_prose(spark):
     assert scored.where("score is null or score not between 0 and 1").count() == 0
     assert scored.where("doc_id >= 100 and (score >= 0.5) != (label = 1)").count() == 0
     assert quality_votes.fit_votes(frame.where("label = 1")) is None
+
+
+def test_votes_of_a_capped_sample_keep_the_share_of_labels(spark):
+    # Texts of both labels look alike; one in ten is labelled bad.
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choices(["the", "house", "stands", "near", "a", "river"], k=60)), int(i % 10 > 0)) for i in range(1000)]
+    frame = spark.createDataFrame(rows, "text string, label int")
+    for most in (1000, 100):
+        model = quality_votes.fit_votes(frame, most_labelled=most)
+        assert quality_votes.score_quality(frame, model, "score").agg({"score": "avg"}).first()[0] > 0.8
