@@ -9,7 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Kinds of byte that terms are made of: letters by case, digits, blanks, line ends, stops, marks of
+from ledgerline.llm.common import slices
+from ledgerline.llm.hashing import word_hashes
+
+#: Words are told apart by their hash modulo this number.
+WORDS = 1 << 13
+#: Kinds of byte, whose triples describe a text besides its words: letters by case, digits, blanks, line ends, stops, marks of
 #: exclamation, symbols, other signs, and first and later bytes of other characters.
 KINDS = 11
 _KIND = np.full(256, 8, "u1")
@@ -17,12 +22,19 @@ for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNO
                                 b"\n\r\x0b\x0c", b".,;:", b"!?", b"#*$%&|<>")):
     _KIND[list(_bytes)] = _kind
 _KIND[0x80:0xC0], _KIND[0xC0:] = 9, 10
-TERMS = KINDS ** 3 + 4
+SHAPES = KINDS ** 3 + 4
+
 
+def word_counts(texts: list[bytes]) -> np.ndarray:
+    """How often each text holds each hashed word."""
+    words, sizes = word_hashes(texts)
+    keys = np.repeat(np.arange(len(texts)), sizes) * WORDS + (words % np.uint64(WORDS)).astype("i8")
+    return np.bincount(keys, minlength=len(texts) * WORDS).reshape(len(texts), WORDS).astype("f4")
 
-def term_vectors(texts: list[bytes]) -> np.ndarray:
-    """Term shares of each whole text, as square roots: triples of byte kinds, then repeated words and lines."""
-    out = np.zeros((len(texts), TERMS), "f4")
+
+def shape_vectors(texts: list[bytes]) -> np.ndarray:
+    """Shares of byte kinds in each whole text, as square roots: triples of byte kinds, then repeated words and lines."""
+    out = np.zeros((len(texts), SHAPES), "f4")
     for row, text in zip(out, texts):
         if not text:
             continue
@@ -36,55 +48,85 @@ def term_vectors(texts: list[bytes]) -> np.ndarray:
     return np.sqrt(out)
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
 class NeighbourVote:
     """Labelled documents as points of a latent-semantic space; the nearest `k` vote on a text."""
 
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, size: int = 32, k: int = 15):
+    def __init__(self, words: np.ndarray, shapes: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, rarity: np.ndarray,
+                 size: int = 64, shape_size: int = 32, k: int = 15):
         self.k, self.labels, self.stands_for = min(k, len(labels)), labels.astype("f4"), stands_for.astype("f4")
-        self.mean = vectors.mean(0)
-        _, axes = np.linalg.eigh(np.cov((vectors - self.mean).T.astype("f8")))
-        self.axes = np.ascontiguousarray(axes[:, ::-1][:, :size], "f4")
-        self.points = self._points(vectors)
-
-    def _points(self, vectors: np.ndarray) -> np.ndarray:
-        points = (vectors - self.mean) @ self.axes
-        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
-
-    def scores(self, vectors: np.ndarray, block: int = 256) -> np.ndarray:
+        self.rarity, self.mean = rarity.astype("f4"), shapes.mean(0)
+        _, axes = np.linalg.eigh(np.cov((shapes - self.mean).T.astype("f8")))
+        self.axes = np.ascontiguousarray(axes[:, ::-1][:, :shape_size], "f4")
+        # Truncated SVD of the weighted words by subspace iteration.
+        terms = self._terms(words)
+        basis = np.random.default_rng(7).normal(size=(WORDS, size + 16)).astype("f4")
+        for _ in range(5):
+            basis, _ = np.linalg.qr(terms.T @ (terms @ basis))
+        _, _, turn = np.linalg.svd(terms @ basis, full_matrices=False)
+        self.topics = np.ascontiguousarray(basis @ turn[:size].T, "f4")
+        self.points = self._points(words, shapes)
+
+    def _terms(self, words: np.ndarray) -> np.ndarray:
+        return _unit(np.log1p(words) * self.rarity)
+
+    def _points(self, words: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        """Topics of the words, and with half their length the shape of the text."""
+        return _unit(np.hstack([_unit(self._terms(words) @ self.topics), 0.5 * _unit((shapes - self.mean) @ self.axes)]))
+
+    def scores(self, texts: list[bytes], block: int = 256) -> np.ndarray:
         """Share of label 1 among the nearest neighbours, weighted by cosine and by how many documents each stands for."""
-        out = np.empty(len(vectors))
-        for at in range(0, len(vectors), block):
-            near = self._points(vectors[at:at + block]) @ self.points.T
+        out = np.empty(len(texts))
+        for at in range(0, len(texts), block):
+            part = texts[at:at + block]
+            near = self._points(word_counts(part), shape_vectors(part)) @ self.points.T
             best = np.argpartition(-near, self.k - 1, axis=1)[:, :self.k]
             weight = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 4 * self.stands_for[best]
             out[at:at + block] = (weight * self.labels[best]).sum(1) / weight.sum(1)
         return np.clip(out, 0, 1)
 
 
-def fit_votes(labelled: DataFrame, most_labelled: int = 2000) -> NeighbourVote | None:
+def word_rarity(documents: DataFrame) -> np.ndarray:
+    """Weight of each hashed word by how few of all documents hold it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(WORDS + 1, "i8")
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, sizes = word_hashes(part.column("text").to_pylist())
+                keys = np.unique(np.repeat(np.arange(len(sizes)), sizes) * WORDS + (words % np.uint64(WORDS)).astype("i8"))
+                found[:WORDS] += np.bincount(keys % WORDS, minlength=WORDS)
+                found[WORDS] += len(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(WORDS + 1)), pa.array(found)], names=["word", "n"])
+
+    rows = (documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).toArrow())
+    found = np.zeros(WORDS + 1)
+    found[rows.column("word").to_numpy()] = rows.column("n").to_numpy()
+    return np.log((1 + found[WORDS]) / (1 + found[:WORDS])) + 0.1
+
+
+def fit_votes(labelled: DataFrame, documents: DataFrame | None = None, most_labelled: int = 2000) -> NeighbourVote | None:
     """Learn from `labelled` (`text`, `label` 0 or 1), at most `most_labelled` rows of either label by hash.
 
-    A row's vote counts for as many rows as its label has for each one picked.
+    Words weigh by their rarity over all `documents`, by default the labelled ones. A row's vote counts for as many rows as its label has for each one picked.
     Gives None if either label is missing.
     """
     known = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     key = F.xxhash64("text")
     picked = [known.where(F.col("label") == label).orderBy(key, "text").limit(most_labelled) for label in (0, 1)]
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = term_vectors([(text or "").encode() for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([v.tobytes() for v in vectors], pa.binary())],
-                                             names=["label", "vector"])
-
-    rows = picked[0].unionByName(picked[1]).mapInArrow(describe, "label int, vector binary").toArrow()
+    rows = picked[0].unionByName(picked[1]).toArrow()
     labels = rows.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         return None
     known_of = dict(known.groupBy("label").count().collect())
     stands_for = np.array([known_of[0], known_of[1]]) / np.bincount(labels, minlength=2)
-    vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist()), "f4").reshape(len(labels), TERMS)
-    return NeighbourVote(vectors, labels, stands_for[labels])
+    texts = [text.encode() for text in rows.column("text").to_pylist()]
+    words = np.concatenate([word_counts(texts[i:i + 256]) for i in range(0, len(texts), 256)])
+    return NeighbourVote(words, shape_vectors(texts), labels, stands_for[labels], word_rarity(labelled if documents is None else documents))
 
 
 def score_quality(documents: DataFrame, model: NeighbourVote | None, into: str = "quality_score") -> DataFrame:
@@ -105,7 +147,7 @@ def score_quality(documents: DataFrame, model: NeighbourVote | None, into: str =
             done = []
             for at in range(0, len(batch), 256):
                 part = [(text or "").encode() for text in batch.iloc[at:at + 256]]
-                done.append(shared.value.scores(term_vectors(part)))
+                done.append(shared.value.scores(part))
             yield pd.Series(np.concatenate(done) if done else np.empty(0))
 
     return kept.withColumn(into, score("text"))

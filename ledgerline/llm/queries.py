@@ -74,7 +74,7 @@ def scored_documents(documents: DataFrame, labels: DataFrame, into: str) -> Data
     """Score `documents` by the `quality` that `labels` gives some of them, but for those held out."""
     learned = labels.where(document_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
     labelled = documents.select("doc_id", "text").join(learned, "doc_id")
-    return quality_votes.score_quality(documents, quality_votes.fit_votes(labelled), into)
+    return quality_votes.score_quality(documents, quality_votes.fit_votes(labelled, documents), into)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -260,3 +260,13 @@ def test_votes_of_a_capped_sample_keep_the_share_of_labels(spark):
     for most in (1000, 100):
         model = quality_votes.fit_votes(frame, most_labelled=most)
         assert quality_votes.score_quality(frame, model, "score").agg({"score": "avg"}).first()[0] > 0.8
+
+
+def test_votes_tell_texts_apart_by_their_words(spark):
+    # Both kinds have the same letters' case, word lengths and stops.
+    rng = random.Random(8)
+    kinds = ["house river stone field cloud".split(), "pills offer bonus prize deals".split()]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=40)) + ".", 1 - i % 2) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, label int")
+    scored = quality_votes.score_quality(frame, quality_votes.fit_votes(frame.where("doc_id < 100"), frame), "score")
+    assert scored.where("doc_id >= 100 and (score >= 0.5) != (label = 1)").count() == 0
