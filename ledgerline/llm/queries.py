@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import license_scan, mixing, ngram_model, packing, quality_rules, quality_votes, shingle_join, token_store, url_filter, vector_search
+from ledgerline.llm import (
+    collocations, fill_in_middle, fingerprint_join, license_scan, mixing, ngram_model, packing, quality_rules,
+    quality_votes, shingle_join, token_store, url_filter, vector_search,
+)
 from ledgerline.llm.common import shared_path
 from ledgerline.llm.tokens import tokenizer_file
 
@@ -92,3 +95,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by similar sets of five-word shingles."""
     return shingle_join.similar_documents(table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by nearly equal SimHash fingerprints."""
+    return fingerprint_join.fingerprint_groups(table(spark, folder, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    documents = table(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle("doc_id", "text").alias("cut"))
+    restored = fill_in_middle.restore_text(F.col("cut.output"), F.col("cut.form"))
+    return documents.select("doc_id", "cut.n", "cut.form", "cut.prefix_chars", "cut.middle_chars",
+                            F.sha2("cut.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together most firmly."""
+    return collocations.collocations(table(spark, folder, "documents"))
