@@ -2,9 +2,9 @@
 
 Tasks count the runs of one to three leading words of every text suffix and route each run by its
 words, so all counts of a phrase meet in one group and a very common word spreads over all of them.
-There, pointers to the runs are sorted by three-way quicksort, word after word: the weight of the
-pointers that equal the pivot is a count, and a partition too light to hold a frequent phrase is
-abandoned unsorted.
+There, pointers to the runs that may be frequent are sorted by three-way quicksort, word after word: the
+weight of the pointers that equal the pivot is a count, and a partition too light to hold a frequent
+phrase is abandoned unsorted.
 """
 
 from __future__ import annotations
@@ -95,6 +95,16 @@ def frequent_runs(keys: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.
     return np.concatenate([*found, np.empty(0, "i8")]), np.concatenate([*sums, np.empty(0, "i8")])
 
 
+def may_be_frequent(keys: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
+    """Which columns of `keys` can reach `least`: counts are added up by a hash of the column, so none that does is missed."""
+    mixed = np.zeros(keys.shape[1], "u8")
+    for row in keys:
+        mixed = (mixed ^ row.astype("u8")) * _MIX
+        mixed ^= mixed >> np.uint64(32)
+    slot = (mixed & np.uint64((1 << int(2 * counts.sum()).bit_length()) - 1)).astype("i8")
+    return np.bincount(slot, counts)[slot] >= least
+
+
 def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 << 20, most_words: int = 1_000_000) -> DataFrame:
     """`lang`, `words` and `f`: all phrases of one to three words that occur `least` times or more in a language.
 
@@ -158,9 +168,11 @@ def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 <<
         keys, counts = np.concatenate(keys, axis=1), np.concatenate(counts)
         single = keys[2] == 0
         total = np.bincount(keys[0][single], counts[single], len(langs)).astype("i8")
-        rows, f = frequent_runs(keys, counts, least)
-        names, words = np.array(list(langs), object), np.array([w.decode(errors="replace") for w in numbers], object)
-        phrases = [[w for w in run if w] for run in words[keys[1:, rows]].T]
+        likely = np.flatnonzero(may_be_frequent(keys, counts, least))
+        at, f = frequent_runs(keys[:, likely], counts[likely], least)
+        rows = likely[at]
+        names, words = np.array(list(langs), object), np.array(list(numbers), object)
+        phrases = [[word.decode(errors="replace") for word in run if word] for run in words[keys[1:, rows]].T]
         return pa.table({"lang": pa.array([*names, *names[keys[0][rows]]], pa.string()),
                          "words": pa.array([*[None] * len(names), *phrases], pa.list_(pa.string())),
                          "f": np.concatenate([total, f])})
