@@ -26,7 +26,7 @@ _BREAK = b"."
 _PIECES = bytes.maketrans(BREAKS, _BREAK * len(BREAKS))
 _ID_BITS = 21  # three word numbers fit one 64-bit number
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_PACKED = "part int, lang string, words binary, runs binary, counts binary"
+_PACKED = "part int, lang string, lengths binary, words binary, runs binary, counts binary"
 
 
 class _Numbers(dict):
@@ -105,10 +105,10 @@ def may_be_frequent(keys: np.ndarray, counts: np.ndarray, least: int) -> np.ndar
     return np.bincount(slot, counts)[slot] >= least
 
 
-def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 << 20, most_words: int = 1_000_000) -> DataFrame:
+def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 << 20, most_words: int = 2_000_000) -> DataFrame:
     """`lang`, `words` and `f`: all phrases of one to three words that occur `least` times or more in a language.
 
-    A row with null `words` for each language and group holds the count of all word occurrences there.
+    A row with empty `words` for each language and group holds the count of all word occurrences there.
     The number of groups comes from the size of the texts, `group_bytes` of them each; a task counts
     `most_words` words at a time.
     """
@@ -120,8 +120,8 @@ def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 <<
         pack = zstandard.ZstdCompressor(1).compress
 
         def packed() -> Iterator[pa.RecordBatch]:
-            words = np.array(list(numbers), object)
-            hashes = np.fromiter(map(xxh3_64_intdigest, words), "u8", len(words))
+            words = pa.array(list(numbers), pa.binary())
+            hashes = np.fromiter(map(xxh3_64_intdigest, numbers), "u8", len(words))
             place = np.zeros(len(words), "u4")
             for lang, texts in held.items():
                 runs, counts = count_runs(texts)
@@ -137,10 +137,12 @@ def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 <<
                     own = runs[:, rows]
                     used = np.flatnonzero(np.bincount(own.ravel(), minlength=1))
                     place[used] = np.arange(len(used))
-                    data = [b"\n".join(words[used]), place[own].tobytes(), counts[rows].astype("u4").tobytes()]
+                    _, offsets, letters = words.take(pa.array(used)).buffers()
+                    lengths = np.diff(np.frombuffer(offsets, "i4")[:len(used) + 1])
+                    data = [lengths.tobytes(), letters[:int(lengths.sum())], place[own].tobytes(), counts[rows].astype("u4").tobytes()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([k], pa.int32()), pa.array([lang]), *(pa.array([pack(x)], pa.binary()) for x in data)],
-                        names=["part", "lang", "words", "runs", "counts"])
+                        names=["part", "lang", "lengths", "words", "runs", "counts"])
             held.clear()
 
         for batch in batches:
@@ -149,32 +151,40 @@ def phrase_counts(documents: DataFrame, least: int = 10, group_bytes: int = 8 <<
                     words = (text or b"").lower().translate(_PIECES).replace(_BREAK, b" . ").split() + [_BREAK] * (LONGEST - 1)
                     for start in range(0, len(words) - LONGEST + 1, most_words):
                         part = words[start:start + most_words + LONGEST - 1]
-                        held.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, part), "i8", len(part)))
-                        size += len(part)
-                        if size >= most_words:
+                        if held and size + len(part) > most_words:
                             yield from packed()
                             numbers, size = _Numbers(), 0
+                        held.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, part), "i8", len(part)))
+                        size += len(part)
         if held:
             yield from packed()
 
     def merge(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        numbers, langs, keys, counts = _Numbers(), {}, [], []
-        for lang, words, runs, count in zip(*(table.column(name).to_pylist() for name in ("lang", "words", "runs", "counts"))):
-            known = np.fromiter(map(numbers.__getitem__, unpack(words).split(b"\n")), "i4")
-            run = known[np.frombuffer(unpack(runs), "u4")].reshape(LONGEST, -1)
+        column = lambda name: [unpack(data) for data in table.column(name).to_pylist()]
+        lengths = [np.frombuffer(data, "i4") for data in column("lengths")]
+        offsets = np.cumsum(np.concatenate([[0, 0], *lengths]))  # the first word is the empty one, so that it is number 0
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(column("words")))]).dictionary_encode()
+        numbers, words = words.indices.to_numpy(), words.dictionary
+        langs, keys, counts, start = {}, [], [], 1
+        for lang, length, runs, count in zip(table.column("lang").to_pylist(), lengths, column("runs"), column("counts")):
+            run = numbers[start:start + len(length)][np.frombuffer(runs, "u4")].reshape(LONGEST, -1)
             keys.append(np.concatenate([np.full((1, run.shape[1]), langs.setdefault(lang, len(langs)), "i4"), run]))
-            counts.append(np.frombuffer(unpack(count), "u4").astype("i8"))
+            counts.append(np.frombuffer(count, "u4").astype("i8"))
+            start += len(length)
         keys, counts = np.concatenate(keys, axis=1), np.concatenate(counts)
         single = keys[2] == 0
         total = np.bincount(keys[0][single], counts[single], len(langs)).astype("i8")
         likely = np.flatnonzero(may_be_frequent(keys, counts, least))
         at, f = frequent_runs(keys[:, likely], counts[likely], least)
         rows = likely[at]
-        names, words = np.array(list(langs), object), np.array(list(numbers), object)
-        phrases = [[word.decode(errors="replace") for word in run if word] for run in words[keys[1:, rows]].T]
+        names = np.array(list(langs), object)
+        runs = keys[1:, rows].T
+        ends = np.cumsum(np.concatenate([np.zeros(len(names) + 1, "i4"), np.count_nonzero(runs, axis=1)]), dtype="i4")
+        phrases = pa.ListArray.from_arrays(pa.array(ends), words.take(pa.array(runs[runs != 0])).cast(pa.binary()).cast(pa.string()))
         return pa.table({"lang": pa.array([*names, *names[keys[0][rows]]], pa.string()),
-                         "words": pa.array([*[None] * len(names), *phrases], pa.list_(pa.string())),
+                         "words": phrases,
                          "f": np.concatenate([total, f])})
 
     return rows.mapInArrow(send, _PACKED).groupBy("part").applyInArrow(merge, "lang string, words array<string>, f long")
@@ -202,7 +212,7 @@ def collocations(documents: DataFrame, least: int = 10, top: int = 2000, covered
     found = stored(phrase_counts(documents, least), "phrase-counts")
     joined = lambda start, length: F.concat_ws(" ", F.slice("words", start, length))
     length, phrase = F.size("words"), F.concat_ws(" ", "words")
-    known = found.where("words is not null")
+    known = found.where(length > 0)
     longer = known.where(length > 1)
 
     cuts = longer.select("lang", phrase.alias("phrase"), F.col("f").alias("a"), "words", F.explode(F.sequence(F.lit(1), length - 1)).alias("k"))
@@ -218,5 +228,5 @@ def collocations(documents: DataFrame, least: int = 10, top: int = 2000, covered
             .where(F.coalesce(100 * F.col("longest") < covered_percent * F.col("a"), F.lit(True)))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
-    totals = found.where("words is null").groupBy("lang").agg(F.sum("f").alias("n"))
+    totals = found.where(length == 0).groupBy("lang").agg(F.sum("f").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

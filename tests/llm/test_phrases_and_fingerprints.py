@@ -151,7 +151,7 @@ def firm_phrases(rows, least, top):
 
 @pytest.mark.parametrize("most_words, group_bytes", [(1_000_000, 8 << 20), (50, 2000)])
 def test_phrase_counts_do_not_depend_on_how_the_work_is_split(documents, most_words, group_bytes):
-    found = collocations.phrase_counts(documents, 5, group_bytes, most_words).where("words is not null").collect()
+    found = collocations.phrase_counts(documents, 5, group_bytes, most_words).where("size(words) > 0").collect()
     count = collections.Counter()
     for row in documents.collect():
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (row["text"] or "").translate(LOWER)):
