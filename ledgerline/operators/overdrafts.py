@@ -42,18 +42,12 @@ def overdraft_from_series(series: LedgerSeries) -> DataFrame:
     """The deepest-balance overdraft report from a computed ledger series.
 
     Each row learns the latest time with a non-negative balance strictly
-    before its own time: a range window over its chunk, topped up with the
-    maximum over earlier chunks of a split account. The deepest row carries
-    that value, so the whole report is one aggregate per account.
+    before its own time. The deepest row carries that value, so the whole
+    report is one aggregate per account.
     """
     rb = F.col("runningBalance")
-    non_negative_at = F.when(rb >= 0, F.col("ts"))
-    rows = series.chunk_prefix_max(non_negative_at, "_earlier_chunks")
-    before = (Window.partitionBy("_ak", "_chunk").orderBy(F.unix_micros("ts"))
-              .rangeBetween(Window.unboundedPreceding, -1))
-    last_positive = F.greatest(F.max(non_negative_at).over(before), F.col("_earlier_chunks"))
+    rows = series.with_latest_before(rb >= 0, "_lastPositive")
     deepest = (rows.where(F.col("accountId").isNotNull())
-               .withColumn("_lastPositive", last_positive)
                .groupBy("_ak")
                .agg(F.any_value("accountId").alias("accountId"),
                     F.min_by(F.struct(rb.alias("depth"), F.col("ts").alias("at"),

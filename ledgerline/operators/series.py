@@ -8,23 +8,24 @@ creations before other types, then ``eventId`` (nulls first), then ``delta``
 
 A running sum is a window over a whole account, and a plain
 ``Window.partitionBy("accountId")`` sends every row of an account to one task.
-A settlement account can hold a large share of all rows, so this module splits
-such heavy accounts into time chunks and runs the window per
-(account, chunk):
-
-1. Count rows per account (a map-side combined aggregate) and split every
-   account that has more than ``chunk_rows`` rows and more than one in
-   ``least_share`` of all rows. Fewer than ``least_share`` accounts can have
-   such a share, so the split list is safe to broadcast.
-2. Rows of a split account get a chunk id from their time (``chunk_seconds``
-   buckets, undated rows first); other accounts form one chunk.
-3. Per split chunk, sum the deltas and count the rows; a small window over
-   those chunk totals gives each chunk the sums of all earlier chunks.
+A settlement account can hold a large share of all rows, so the log is cut into
+ranges of ledger order, and totals are carried from one range to the next:
+
+1. The log's movements are read once and kept as a narrow table in the shared
+   scratch folder; everything below reads that table.
+2. Every so many rows (``SplitPolicy``), a row drawn by a hash of its ledger
+   position becomes a boundary. Rows of an account with boundaries get the
+   number of boundaries before them as their chunk; an account without one is
+   a chunk of its own. An account, a second or the undated rows can thus be cut
+   anywhere. The list of boundaries is short enough to broadcast.
+3. Per chunk of a split account, sum the deltas and count the rows; a small
+   window over those totals gives each chunk the sums of all earlier ones.
 4. One shuffle on (account, chunk) feeds both the join that adds those
    offsets and the window that finishes the running sums.
 
 Rows tied on every ledger-order column are interchangeable: they agree on
-everything but possibly ``eventType`` of null or equal deltas.
+everything but possibly ``eventType`` of null or equal deltas. Only such rows
+always share a chunk.
 """
 
 from __future__ import annotations
@@ -35,28 +36,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.events import ACCOUNT_CREATED, known_type_filter, signed_delta
-from ledgerline.functions.time import epoch_seconds
+from ledgerline.session import staged
 
-# Chunk id of an account that is not split, and of the undated rows of a split
-# account (ordered before every real time bucket). Real buckets are far from both.
-WHOLE_ACCOUNT = -(2 ** 62) - 1
-UNDATED_CHUNK = -(2 ** 62)
+WHOLE_ACCOUNT = -1  # chunk of an account that is not split
 
 
 @dataclass(frozen=True)
 class SplitPolicy:
-    """When and how finely heavy accounts are split for per-account windows.
+    """How finely the log is cut into ranges.
 
-    An account is split when it has more than ``chunk_rows`` rows and more than
-    one in ``least_share`` of the log's. Its rows are cut into
-    ``chunk_seconds`` time buckets: one-second buckets keep even a burst of a
-    settlement account to a task-sized chunk, while the chunk table (one row
-    per busy second of a split account) stays far smaller than the rows.
+    A range holds ``chunk_rows`` rows on average, or more where the log would
+    otherwise give more than ``chunks`` ranges. That bounds the boundaries
+    that every task gets, whatever the size of the log.
     """
 
     chunk_rows: int = 1_000_000
-    least_share: int = 1_000_000
-    chunk_seconds: int = 1
+    chunks: int = 10_000
 
 
 DEFAULT_POLICY = SplitPolicy()
@@ -104,15 +99,29 @@ class LedgerSeries:
         """
         return self.rows.where(F.col("_chunk") != WHOLE_ACCOUNT)
 
-    def chunk_prefix_max(self, value: Column, name: str) -> DataFrame:
-        """For each row, the maximum of ``value`` over all earlier chunks of its account.
+    def with_latest_before(self, marked: Column, name: str) -> DataFrame:
+        """The rows with ``name``: the latest time of a ``marked`` row strictly before the row's own time.
 
-        Null for whole accounts and for an account's first chunk.
+        Within a chunk this is a window over time. A chunk can start amid the
+        rows of one instant, so each chunk is handed the two latest marked
+        times of all earlier ones: if the latest is the row's own, the other holds.
         """
-        per_chunk = self.split_rows().groupBy("_ak", "_chunk").agg(F.max(value).alias("_v"))
-        earlier = Window.partitionBy("_ak").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_chunk.select("_ak", "_chunk", F.max("_v").over(earlier).alias(name))
-        return self.rows.join(prefix, ["_ak", "_chunk"], "left")
+        at = F.when(marked, F.col("ts"))
+        sooner = (Window.partitionBy("_ak", "_chunk").orderBy(F.unix_micros("ts"))
+                  .rangeBetween(Window.unboundedPreceding, -1))
+        add = lambda rows: rows.withColumn("_marked", at).withColumn("_before", F.max(at).over(sooner))
+        ends = (add(self.split_rows()).groupBy("_ak", "_chunk")
+                .agg(F.max(F.when(F.col("_marked").isNotNull(), F.struct("_marked", "_before"))).alias("_end"))
+                .select("_ak", "_chunk", F.col("_end._marked").alias("_one"), F.col("_end._before").alias("_two")))
+        chunks = Window.partitionBy("_ak").orderBy("_chunk")
+        earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+        ends = ends.withColumn("_latest", F.max("_one").over(earlier))
+        # Times ascend with the chunks, so the one before the latest was the latest until that came.
+        ends = ends.withColumn("_was", F.when(F.col("_one") > F.col("_latest"), F.col("_latest")))
+        ends = ends.select("_ak", "_chunk", "_latest", F.greatest(F.max("_two").over(earlier), F.max("_was").over(earlier)).alias("_next"))
+        carried = F.when(F.col("_latest") < F.col("ts"), F.col("_latest")).otherwise(F.col("_next"))
+        return (add(self.rows).join(ends, ["_ak", "_chunk"], "left")
+                .withColumn(name, F.greatest("_before", carried)).drop("_marked", "_before", "_latest", "_next"))
 
     def chunk_carry(self, value: Column, name: str) -> DataFrame:
         """For each row, ``value`` at the last row of all earlier chunks of its account.
@@ -127,19 +136,25 @@ class LedgerSeries:
         return self.rows.join(carried, ["_ak", "_chunk"], "left")
 
 
-def chunk_accounts(rows: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``_ak`` (account key) and ``_chunk``: heavy accounts split by time bucket."""
+def chunk_accounts(rows: DataFrame, position: Column, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Add ``_ak`` (account key) and ``_chunk``: accounts cut at boundaries in the order of ``position``.
+
+    ``position`` is a struct that ascends, nulls first, with an account's rows.
+    ``rows`` are read more than once, so they should be a stored table.
+    """
     keyed = rows.withColumn("_ak", account_key("accountId"))
-    counts = keyed.groupBy("_ak").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    split_accounts = (counts.where((F.col("_n") > policy.chunk_rows) & (F.col("_n") * policy.least_share > total))
-                      .select("_ak", F.lit(True).alias("_split")))
-    bucket = F.floor(epoch_seconds("ts") / F.lit(policy.chunk_seconds)).cast("long")
-    chunk = (F.when(F.col("_split").isNull(), F.lit(WHOLE_ACCOUNT).cast("long"))
-             .when(F.col("ts").isNull(), F.lit(UNDATED_CHUNK).cast("long"))
-             .otherwise(bucket))
-    return (keyed.join(F.broadcast(split_accounts), "_ak", "left")
-            .withColumn("_chunk", chunk).drop("_split"))
+    every = max(policy.chunk_rows, rows.count() // policy.chunks)
+    bounds = (keyed.select("_ak", position.alias("_at"))
+              .where(F.pmod(F.xxhash64("_ak", "_at"), F.lit(every)) == 0).distinct()
+              .groupBy("_ak").agg(F.sort_array(F.collect_list("_at")).alias("_bounds")))
+    # Binary search: how many boundaries are at or before the row, from the highest power of two down.
+    powers = F.transform(F.sequence(F.floor(F.log2(F.size("_bounds"))).cast("int"), F.lit(0)),
+                         lambda k: F.call_function("shiftleft", F.lit(1), k))
+    passed = F.aggregate(powers, F.lit(0), lambda found, power: F.when(
+        F.get("_bounds", found + power - 1) <= position, found + power).otherwise(found))
+    return (keyed.join(F.broadcast(bounds), "_ak", "left")
+            .withColumn("_chunk", F.when(F.col("_bounds").isNull(), F.lit(WHOLE_ACCOUNT)).otherwise(passed))
+            .drop("_bounds"))
 
 
 def running_totals(chunked: DataFrame, order: list[Column], sums: tuple[str, ...] = ()) -> LedgerSeries:
@@ -176,7 +191,8 @@ def running_totals(chunked: DataFrame, order: list[Column], sums: tuple[str, ...
 
 def ledger_series(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> LedgerSeries:
     """Running balance and ledger position of every known-type row."""
-    chunked = chunk_accounts(movements(events), policy)
+    position = F.struct("ts", "_kind", "eventId", "delta")
+    chunked = chunk_accounts(staged(movements(events), "movements"), position, policy)
     totals = running_totals(chunked, ledger_order(), sums=("delta",))
     balance = F.when(F.col("_nn_delta") > 0, F.col("_run_delta")).cast("decimal(30,2)")
     rows = totals.rows.select("_ak", "_chunk", "_kind", "accountId", "ts", "date", "eventType", "eventId",
@@ -192,13 +208,13 @@ def published_series(balances: DataFrame, policy: SplitPolicy = DEFAULT_POLICY)
     then the higher balance first, so that the last row of an instant holds
     its lowest balance.
     """
-    chunked = chunk_accounts(balances, policy)
     if "seq" in balances.columns:
-        order = [F.col("seq").asc()]
-        chunked = chunked.withColumnRenamed("seq", "_given_seq")
-        order = [F.col("_given_seq").asc()]
+        order, position = [F.col("_given_seq").asc()], F.struct("_given_seq")
+        balances = balances.withColumnRenamed("seq", "_given_seq")
     else:
         order = [F.col("ts").asc_nulls_first(), F.col("runningBalance").desc_nulls_first()]
+        position = F.struct("ts", -F.col("runningBalance"))
+    chunked = chunk_accounts(balances, position, policy)
     totals = running_totals(chunked, order)
     rows = totals.rows
     if "_given_seq" in rows.columns:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ledger_session(master: str | None = None, app_name: str = "ledgerline",
@@ -49,8 +50,20 @@ def scratch_root(spark: SparkSession, label: str) -> str:
 
     Jobs that need to cut lineage or stage files write them here, never to a
     machine-local temporary folder, so that lost executors can be replaced.
+    Only a local session may lack the setting: its executors run on the
+    driver's machine, so a temporary folder there is shared as well.
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+        base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the scratch folder and read it back, for work that needs its rows several times."""
+    path = scratch_root(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

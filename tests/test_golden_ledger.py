@@ -42,7 +42,7 @@ ROWS = [
     ("AccountCredited", "e19", t(1, 7), None, None, D("1"), None),
 ]
 
-SPLIT_EVERYTHING = SplitPolicy(chunk_rows=1, chunk_seconds=3600)
+SPLIT_EVERYTHING = SplitPolicy(chunk_rows=1)
 
 
 @pytest.fixture(scope="module")

@@ -20,9 +20,9 @@ def batch(spark, data_dir):
     return parse_event_lines(tables.lines(spark, str(data_dir / "sf0.01")))
 
 
-@pytest.mark.parametrize("seconds", [1, 6 * 3600])
-def test_split_accounts_give_the_plain_result(log, seconds):
-    split = SplitPolicy(chunk_rows=200, chunk_seconds=seconds)
+@pytest.mark.parametrize("chunk_rows", [3, 500])
+def test_split_accounts_give_the_plain_result(log, chunk_rows):
+    split = SplitPolicy(chunk_rows=chunk_rows, chunks=10 ** 9)
     assert balances.balance_trends(log).exceptAll(balances.balance_trends(log, split)).count() == 0
     assert balances.balance_trends(log, split).exceptAll(balances.balance_trends(log)).count() == 0
     for report in (overdrafts.overdraft_analysis, overdrafts.first_overdraft, overdrafts.overdraft_episodes):

@@ -1,10 +1,14 @@
 """Physical plans keep the properties the reports rely on at scale."""
 
 import re
+from decimal import Decimal
 
 import pytest
 
+from ledgerline.functions.schema import EVENT_SCHEMA
+from ledgerline.operators.series import SplitPolicy, ledger_series
 from ledgerline.plans import tables
+from ledgerline.sources.events import with_event_time
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 BATCH_REPORTS = ["event_volume", "balance_trends", "activation_latency", "dlq_error_rate", "overdraft_analysis",
@@ -46,6 +50,14 @@ def test_top_k_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_split_list_is_bounded_before_broadcast(spark, folder):
-    plan = final_plan(tables.balance_trends(spark, folder))
-    assert re.search(r"TakeOrderedAndProject\(limit=\d+", plan)
+def test_series_reads_the_log_once_and_cuts_any_crowd(spark, folder):
+    """A made-up log in which one account has most rows, all of one second or undated."""
+    day = "2025-10-01T00:00:00Z"
+    rows = [("AccountCredited", f"e{i:05}", day if i % 2 else None, "busy", None, Decimal(1), None) for i in range(6000)]
+    rows += [("AccountCredited", f"f{i:05}", day, f"a{i}", None, Decimal(1), None) for i in range(500)]
+    events = with_event_time(spark.createDataFrame(rows, EVENT_SCHEMA))
+    chunks = ledger_series(events, SplitPolicy(chunk_rows=100)).rows.groupBy("_ak", "_chunk").count()
+    assert 30 < chunks.count() - 500 < 130 and chunks.agg({"count": "max"}).first()[0] < 1000
+    bounded = ledger_series(events, SplitPolicy(chunk_rows=1, chunks=10)).rows
+    assert bounded.select("_ak", "_chunk").distinct().count() < 550
+    assert "ledger_events" not in final_plan(tables.balance_trends(spark, folder))

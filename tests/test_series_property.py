@@ -51,11 +51,10 @@ def brute_force(rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(row, min_size=0, max_size=25), chunk_rows=st.integers(1, 6),
-       chunk_seconds=st.sampled_from([1, 3600]))
-def test_running_balance_matches_brute_force(spark, rows, chunk_rows, chunk_seconds):
+@given(rows=st.lists(row, min_size=0, max_size=25), chunk_rows=st.integers(1, 6))
+def test_running_balance_matches_brute_force(spark, rows, chunk_rows):
     events = with_event_time(spark.createDataFrame([(*r, None) for r in rows], EVENT_SCHEMA))
-    policy = SplitPolicy(chunk_rows=chunk_rows, chunk_seconds=chunk_seconds)
+    policy = SplitPolicy(chunk_rows=chunk_rows)
     got = Counter((r.accountId, r.ts, r.delta, r.runningBalance)
                   for r in ledger_series(events, policy).rows.select("accountId", "ts", "delta", "runningBalance").collect())
     assert got == brute_force(rows)
