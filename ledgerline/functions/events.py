@@ -29,6 +29,12 @@ def known_type_filter(event_type: str = "eventType") -> Column:
     return F.col(event_type).isin(*KNOWN_EVENT_TYPES)
 
 
+def account_key(account: Column | str = "accountId") -> Column:
+    """A non-null key equal for equal account ids, null ids forming one account."""
+    c = F.col(account) if isinstance(account, str) else account
+    return F.when(c.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), c))
+
+
 def signed_delta() -> Column:
     """The balance change of a known-type row, as decimal(20,2).
 
@@ -65,6 +71,11 @@ def dlq_day() -> Column:
     return F.coalesce(F.col("date"), utc_date(parse_instant("ingestedAt")))
 
 
+def report_day() -> Column:
+    """The one day that a row of the log counts on in the error rate: its event day, or the fallback day if malformed."""
+    return F.coalesce(F.when(is_known("eventType"), F.col("date")), F.when(is_malformed(), dlq_day()))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """part / whole * 100 rounded half up to 2 places; null when whole is 0 or null.
 

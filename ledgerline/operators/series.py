@@ -35,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.events import ACCOUNT_CREATED, known_type_filter, signed_delta
+from ledgerline.functions.events import ACCOUNT_CREATED, account_key, known_type_filter, signed_delta
 from ledgerline.session import staged
 
 WHOLE_ACCOUNT = -1  # chunk of an account that is not split
@@ -57,12 +57,6 @@ class SplitPolicy:
 DEFAULT_POLICY = SplitPolicy()
 
 
-def account_key(account: Column | str = "accountId") -> Column:
-    """A non-null key equal for equal account ids, null ids forming one account."""
-    c = F.col(account) if isinstance(account, str) else account
-    return F.when(c.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), c))
-
-
 def ledger_order(prefix: str = "") -> list[Column]:
     """Sort expressions of ledger order."""
     return [F.col(f"{prefix}ts").asc_nulls_first(),
@@ -189,10 +183,14 @@ def running_totals(chunked: DataFrame, order: list[Column], sums: tuple[str, ...
     return LedgerSeries(rows=rows)
 
 
-def ledger_series(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> LedgerSeries:
-    """Running balance and ledger position of every known-type row."""
+def ledger_series(events: DataFrame, policy: SplitPolicy = DEFAULT_POLICY, stored: bool = False) -> LedgerSeries:
+    """Running balance and ledger position of every known-type row.
+
+    ``stored`` tells that the events are cheap to read several times, so they are not staged first.
+    """
     position = F.struct("ts", "_kind", "eventId", "delta")
-    chunked = chunk_accounts(staged(movements(events), "movements"), position, policy)
+    moves = movements(events)
+    chunked = chunk_accounts(moves if stored else staged(moves, "movements"), position, policy)
     totals = running_totals(chunked, ledger_order(), sums=("delta",))
     balance = F.when(F.col("_nn_delta") > 0, F.col("_run_delta")).cast("decimal(30,2)")
     rows = totals.rows.select("_ak", "_chunk", "_kind", "accountId", "ts", "date", "eventType", "eventId",

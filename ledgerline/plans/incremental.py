@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.events import dlq_day, is_known, known_type_filter, malformed_reason
+from ledgerline.functions.events import account_key, dlq_day, is_known, known_type_filter, malformed_reason, report_day
 from ledgerline.functions.schema import BALANCE_COLUMNS
 from ledgerline.operators.balances import current_balances
 from ledgerline.operators.quality import dlq_error_rate
-from ledgerline.operators.series import DEFAULT_POLICY, SplitPolicy, account_key, ledger_series
+from ledgerline.operators.series import DEFAULT_POLICY, SplitPolicy, ledger_series
 from ledgerline.operators.volume import hourly_counts
+from ledgerline.session import staged
+from ledgerline.sources import snapshots
 
 EVENT_TIME_COLUMNS = ["eventType", "eventId", "occurredAt", "accountId", "initialBalance", "amount",
                       "ingestedAt", "ts", "date"]
@@ -26,23 +28,27 @@ def touched_accounts(batch: DataFrame) -> DataFrame:
     return batch.where(known_type_filter()).select(account_key("accountId").alias("_ak")).distinct()
 
 
-def update_balances(previous: DataFrame, log: DataFrame, batch: DataFrame,
-                    policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Fold ``batch`` into the published balance series ``previous``.
+def recomputed_series(log: DataFrame, accounts: DataFrame, policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The balance series, with ledger position, of the accounts whose keys are in ``accounts``."""
+    events = log.withColumn("_ak", account_key("accountId")).join(accounts, "_ak", "left_semi").drop("_ak")
+    return ledger_series(events, policy).rows.select(*BALANCE_COLUMNS, "seq")
 
-    Rows of accounts the batch does not touch are copied from ``previous``;
-    touched accounts are recomputed from their log rows plus the batch, so a
-    late event shifts every later balance of its account. ``log`` is the
-    processed event log ``previous`` was built from.
+
+def update_balances(spark: SparkSession, root: str, log: DataFrame, batch: DataFrame, policy: SplitPolicy = DEFAULT_POLICY,
+                    buckets: int = 64) -> int:
+    """Fold ``batch`` into the balance table under ``root`` as a new version; return its number.
+
+    ``log`` is the processed event log that the newest version was built from. Only accounts that
+    the batch touches are recomputed and written, a late event shifting every later balance of
+    its account; the files of all others are left alone and shared (see ``snapshots.write_changes``).
     """
-    touched = touched_accounts(batch)
-    kept = (previous.withColumn("_ak", account_key("accountId"))
-            .join(touched, "_ak", "left_anti").select(*BALANCE_COLUMNS))
-    redo_events = (log.select(*EVENT_TIME_COLUMNS).withColumn("_ak", account_key("accountId"))
-                   .join(touched, "_ak", "left_semi").drop("_ak")
-                   .unionByName(batch.select(*EVENT_TIME_COLUMNS)))
-    redone = ledger_series(redo_events, policy).rows.select(*BALANCE_COLUMNS)
-    return kept.unionByName(redone)
+    touched = staged(touched_accounts(batch), "touched-accounts")
+    both = log.select(*EVENT_TIME_COLUMNS).unionByName(batch.select(*EVENT_TIME_COLUMNS))
+    redone = recomputed_series(both, touched, policy).select(*BALANCE_COLUMNS)
+    version = snapshots.next_version(spark, root)
+    written = snapshots.write_changes(spark, redone, touched, root, buckets)[0]
+    snapshots.move(spark, written, f"{root.rstrip('/')}/{snapshots.VERSION}={version}")
+    return version
 
 
 def upsert_current_balances(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -89,9 +95,7 @@ def rewrite_late_days(spark: SparkSession, log: DataFrame, batch: DataFrame,
     volume = hourly_counts(on_days)
     # A row reaches the error rate of its event day, or of its fallback day
     # when it is malformed; keep the rows whose day is touched.
-    report_day = F.coalesce(F.when(is_known("eventType"), F.col("date")),
-                            F.when(malformed_reason().isNotNull(), dlq_day()))
-    rate_rows = (combined.withColumn("_day", report_day)
+    rate_rows = (combined.withColumn("_day", report_day())
                  .join(F.broadcast(days.withColumnRenamed("date", "_day")), "_day", "left_semi")
                  .drop("_day"))
     rates = dlq_error_rate(rate_rows)

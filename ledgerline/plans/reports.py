@@ -1,13 +1,10 @@
 """The batch entry point: read the event log once and publish the five reports.
 
 Each report is published as its own dataset ``<root>/<dataset>``, which holds
-exactly the latest complete content, so a plain Parquet read of it is right.
-Only balance-trends keeps its versions (``<root>/balance-trends/version=N``).
-A run that stops midway leaves hidden folders, which readers skip.
-
-The parsed log is read by each report job; Parquet input is scanned column
-by column, and landed JSON Lines are parsed once into a staged Parquet table
-first.
+exactly its latest content, so a plain Parquet read of it is right. Only
+balance-trends keeps its versions (``<root>/balance-trends/version=N``). All five
+change places in one switch: a run stopped at any point leaves the old set or the
+new one, whole, to whoever reads through ``read_dataset`` or runs a job next.
 
 The five reports:
 
@@ -20,10 +17,9 @@ The five reports:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.schema import BALANCE_COLUMNS
 from ledgerline.operators.activation import activation_latency
@@ -31,38 +27,48 @@ from ledgerline.operators.overdrafts import overdraft_from_series
 from ledgerline.operators.quality import dlq_error_rate
 from ledgerline.operators.series import DEFAULT_POLICY, SplitPolicy, ledger_series, published_series
 from ledgerline.operators.volume import hourly_counts
+from ledgerline.session import staged
 from ledgerline.sources import snapshots
-from ledgerline.sources.datasets import read_latest, replace_dataset
+from ledgerline.sources.datasets import finish_switch, switch
 from ledgerline.sources.events import read_event_files, read_event_log
 
 DATASETS = ("event-volume", "balance-trends", "account-activation", "dlq-error-rate", "overdraft-analysis")
+POSITION = T.StructField("seq", T.LongType())  # stored with the balance series
 
 
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The latest content of one published dataset under ``root``."""
-    path = f"{root.rstrip('/')}/{name}"
-    return read_latest(spark, path) if name == "balance-trends" else spark.read.parquet(path)
+    root = root.rstrip("/")
+    finish_switch(spark, root)
+    if name != "balance-trends":
+        return spark.read.parquet(f"{root}/{name}")
+    versions = snapshots.list_versions(spark, f"{root}/{name}")
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {root}/{name}")
+    return snapshots.read_folders(spark, snapshots.version_folders(spark, f"{root}/{name}", versions[-1]), (POSITION,))
 
 
 def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
                     policy: SplitPolicy = DEFAULT_POLICY, buckets: int = 64) -> DataFrame:
-    """Build the five reports from parsed events and publish them under ``output_root``.
+    """Build the five reports from parsed events and publish them together under ``output_root``.
 
-    ``events`` should be cheap to scan more than once (a Parquet log, or the
-    staged parse of landed files): each report reads only the columns it
-    needs. Returns one row per dataset with its row count.
+    The events are read once, into a narrow table in the shared scratch folder
+    that every report then reads column by column. Returns one row per dataset
+    with its row count.
     """
     root = output_root.rstrip("/")
-    log = events
-    replace_dataset(spark, hourly_counts(log), root, "event-volume", "date")
-    series = ledger_series(log, policy).rows.select(*BALANCE_COLUMNS, "seq")
-    trends_version = snapshots.publish(spark, series, f"{root}/balance-trends", buckets=buckets,
-                                       extra_columns=("seq",))
-    replace_dataset(spark, activation_latency(log).coalesce(1), root, "account-activation")
-    replace_dataset(spark, dlq_error_rate(log), root, "dlq-error-rate", "date")
-    published = spark.read.parquet(f"{root}/balance-trends/{snapshots.VERSION}={trends_version}")
-    overdrafts = overdraft_from_series(published_series(published.drop("bucket"), policy))
-    replace_dataset(spark, overdrafts, root, "overdraft-analysis")
+    finish_switch(spark, root)
+    log = staged(events.select("eventType", "eventId", "accountId", "initialBalance", "amount", "ingestedAt", "ts", "date"), "event-log")
+    hidden = snapshots.hidden_path(root)
+    written = {name: f"{hidden}/{name}" for name in DATASETS}
+    hourly_counts(log).write.partitionBy("date").parquet(written["event-volume"])
+    activation_latency(log).coalesce(1).write.parquet(written["account-activation"])
+    dlq_error_rate(log).write.partitionBy("date").parquet(written["dlq-error-rate"])
+    series = ledger_series(log, policy, stored=True).rows.select(*BALANCE_COLUMNS, "seq")
+    trends = snapshots.write_version(spark, series, root, buckets, extra_columns=("seq",))
+    publish_overdrafts(spark, [trends], written["overdraft-analysis"], policy)
+    version = f"balance-trends/{snapshots.VERSION}={snapshots.next_version(spark, f'{root}/balance-trends')}"
+    switch(spark, root, [(trends, version), *((path, name) for name, path in written.items() if name != "balance-trends")])
     counts = None
     for name in DATASETS:
         one = read_dataset(spark, root, name).select(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
@@ -70,6 +76,12 @@ def publish_reports(spark: SparkSession, events: DataFrame, output_root: str,
     return counts.select("dataset", F.col("rows").cast("long"))
 
 
+def publish_overdrafts(spark: SparkSession, folders: list[str], path: str, policy: SplitPolicy = DEFAULT_POLICY) -> None:
+    """Write the overdraft report of the balance version that lies in ``folders``."""
+    series = published_series(snapshots.read_folders(spark, folders, (POSITION,)), policy)
+    overdraft_from_series(series).write.parquet(path)
+
+
 def run_all_reports(spark: SparkSession, input_path: str, output_root: str,
                     policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Read a Parquet event log and publish the five reports."""
@@ -78,25 +90,5 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str,
 
 def run_all_from_landed_files(spark: SparkSession, input_path: str | list[str], output_root: str,
                               policy: SplitPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Read landed JSON Lines files (file, folder or glob) and publish the five reports.
-
-    The JSON is parsed once into a staged Parquet table under the output root
-    (a written table also cuts the lineage, so a lost executor never re-reads
-    the text); the reports then scan that table column by column. The staging
-    folder, made by this run, is removed at the end.
-    """
-    root = output_root.rstrip("/")
-    staging = f"{root}/_staging/events-{uuid.uuid4().hex[:12]}"
-    read_event_files(spark, input_path).drop("ts", "date").write.parquet(staging)
-    try:
-        counts = publish_reports(spark, read_event_log(spark, staging), root, policy)
-    finally:
-        _remove_staging(spark, staging)
-    return counts
-
-
-def _remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created (the published datasets do not read it)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    """Read landed JSON Lines files (file, folder or glob) and publish the five reports."""
+    return publish_reports(spark, read_event_files(spark, input_path), output_root, policy)

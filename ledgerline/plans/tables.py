@@ -30,6 +30,11 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "event_lines")).select("sourceFile", "lineNo", "line")
 
 
+def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files of the whole period: sourceFile, lineNo, line."""
+    return spark.read.parquet(table_path(folder, "arrival_lines")).select("sourceFile", "lineNo", "line")
+
+
 def balance_table(spark: SparkSession, folder: str) -> DataFrame:
     """The published balance table, all versions, with its version column."""
     return spark.read.parquet(table_path(folder, "balance_history"))

@@ -1,24 +1,28 @@
-"""Publishing datasets, either as immutable versions or as one folder that is replaced whole.
+"""Publishing datasets: as immutable versions, or several at once by one switch.
 
 A versioned dataset lives at ``<path>/version=N`` and readers take the newest
-complete version. A replaced dataset lives at ``<path>`` itself, so any reader
-of Parquet gets its latest content. Both are written to a hidden folder first and
-appear by a rename, so a job stopped midway never exposes a partial dataset.
+complete version. Everything is written to a hidden folder first and appears by
+a rename, so a job stopped midway never exposes a partial dataset.
+
+``switch`` makes any number of written folders take their places together. It
+first puts a record of all renames beside the datasets, in one step. Until then
+nothing has changed; from then on the new set holds, since whoever comes next,
+``finish_switch`` being the first thing that readers and writers call, carries
+out what a stopped run has left undone.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.snapshots import VERSION, exists, hidden_path, list_versions, move
+from ledgerline.sources.snapshots import (
+    VERSION, exists, hidden_path, list_versions, move, next_version, read_text, subfolders, write_text,
+)
 
-
-def next_version(spark: SparkSession, path: str) -> int:
-    """One more than the highest version folder, complete or not."""
-    existing = list_versions(spark, path, complete_only=False)
-    return (max(existing) + 1) if existing else 0
+SWITCH = "_switch"
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> int:
@@ -28,18 +32,39 @@ def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: s
     return version
 
 
-def replace_dataset(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None) -> None:
-    """Make ``df`` the whole content of the dataset ``<root>/<name>``.
+def switch(spark: SparkSession, root: str, moves: list[tuple[str | None, str]]) -> None:
+    """Put every written folder in its place under ``root``, all or none of them.
 
-    What was there before is moved to ``<root>/_replaced``, which readers skip. It is kept, since a
-    running job may still read it; remove it when none does. A job stopped between the two renames
-    leaves no dataset of that name until it is run again.
+    Each move names a written folder and its place, such as ``event-volume/date=2025-11-01``. What
+    was there goes to ``<root>/_replaced``, which readers skip; None as the folder only takes it away.
+    It is kept, since a running job may still read it; remove it when none does. One writer at a time.
     """
-    target = f"{root.rstrip('/')}/{name}"
-    written = _written(df, root, partition_by)
-    if exists(spark, target):
-        move(spark, target, f"{root.rstrip('/')}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
-    move(spark, written, target)
+    finish_switch(spark, root)
+    record = hidden_path(root)
+    write_text(spark, record, json.dumps({"id": uuid.uuid4().hex[:12], "moves": moves}))
+    move(spark, record, f"{root}/{SWITCH}")
+    finish_switch(spark, root)
+
+
+def finish_switch(spark: SparkSession, root: str) -> None:
+    """Carry out the renames of a switch that are still to do, if there are any."""
+    if not exists(spark, f"{root}/{SWITCH}"):
+        return
+    record = json.loads(read_text(spark, f"{root}/{SWITCH}"))
+    kept = f"{root}/_replaced/{record['id']}"
+    for written, place in record["moves"]:
+        target, old = f"{root}/{place}", f"{kept}/{place}"
+        if written is None or exists(spark, written):
+            if exists(spark, target) and not exists(spark, old):
+                move(spark, target, old)
+            if written:
+                move(spark, written, target)
+    move(spark, f"{root}/{SWITCH}", f"{kept}/{SWITCH}")
+
+
+def partition_moves(spark: SparkSession, written: str, name: str) -> list[tuple[str, str]]:
+    """Moves that put each partition folder of a written dataset into the dataset ``name``."""
+    return [(f"{written}/{folder}", f"{name}/{folder}") for folder in subfolders(spark, written)]
 
 
 def _written(df: DataFrame, root: str, partition_by: str | None) -> str:

@@ -6,6 +6,10 @@ write neither shows nor uses up a version number. Versions are immutable: a writ
 older versions are never touched, which gives time travel by version number.
 This suits a single writer; it is not a multi-writer transaction log.
 
+A version can also hold only the accounts that changed (``accounts`` in
+``write_version``): their whole series, and a list of them in ``_accounts``. All
+other accounts are read from the version before, whose files it leaves alone.
+
 Readers take the table as a DataFrame with a ``version`` column: either
 ``read_versions`` over a root folder, or any DataFrame of that shape.
 """
@@ -14,12 +18,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerline.functions.events import account_key
 from ledgerline.functions.schema import BALANCE_COLUMNS, BALANCE_SCHEMA
 
 VERSION = "version"
+ACCOUNTS = "_accounts"
+FOLDER_NAME = 120  # longest encoded account id that names a folder itself
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,6 +52,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, but for hidden ones; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(x.getPath().getName() for x in found if x.isDirectory() and not x.getPath().getName().startswith("_"))
+
+
 def hidden_path(root: str) -> str:
     """A fresh folder under ``root`` that readers skip, for data that is still being written."""
     return f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
@@ -73,7 +106,7 @@ def list_versions(spark: SparkSession, root: str, complete_only: bool = True) ->
     return sorted(found)
 
 
-def read_versions(spark: SparkSession, root: str, schema=BALANCE_SCHEMA) -> DataFrame:
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
     """All complete versions as one DataFrame with a ``version`` column.
 
     Read with an explicit schema so partition values are never re-typed.
@@ -81,9 +114,7 @@ def read_versions(spark: SparkSession, root: str, schema=BALANCE_SCHEMA) -> Data
     versions = list_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no complete version under {root}")
-    paths = [f"{root.rstrip('/')}/{VERSION}={v}" for v in versions]
-    frames = [spark.read.schema(schema).parquet(p).select(*BALANCE_COLUMNS).withColumn(VERSION, F.lit(v))
-              for p, v in zip(paths, versions)]
+    frames = [read_version(spark, root, v).withColumn(VERSION, F.lit(v)) for v in versions]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -108,11 +139,43 @@ def as_of(table: DataFrame, version: int) -> DataFrame:
     return rows.select(*BALANCE_COLUMNS)
 
 
+def version_folders(spark: SparkSession, root: str, version: int) -> list[str]:
+    """The folders that make up a complete version, the newest first; a missing version is an error."""
+    versions = list_versions(spark, root)
+    if version not in versions:
+        raise FileNotFoundError(f"balance table under {root} has no complete version {version}")
+    folders = []
+    for number in reversed(versions[:versions.index(version) + 1]):
+        folders.append(f"{root.rstrip('/')}/{VERSION}={number}")
+        if not exists(spark, f"{folders[-1]}/{ACCOUNTS}"):
+            break
+    return folders
+
+
+def read_folders(spark: SparkSession, folders: list[str], extra: tuple[T.StructField, ...] = ()) -> DataFrame:
+    """The balance series that lies in ``folders``: every account as the newest folder that lists it has it.
+
+    The last folder is a whole version. ``extra`` are stored columns to read besides the six.
+    """
+    schema = T.StructType([*BALANCE_SCHEMA.fields, *extra])
+    read = lambda path: spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if len(folders) == 1:
+        return read(folders[0])
+    rows, listed = None, None
+    for age, path in enumerate(folders):
+        part = read(path).withColumn("_age", F.lit(age))
+        rows = part if rows is None else rows.unionByName(part)
+        if path != folders[-1]:
+            names = spark.read.schema("_ak string").parquet(f"{path}/{ACCOUNTS}/listed").withColumn("_in", F.lit(age))
+            listed = names if listed is None else listed.unionByName(names)
+    newest = listed.groupBy("_ak").agg(F.min("_in").alias("_in"))
+    return (rows.withColumn("_ak", account_key("accountId")).join(newest, "_ak", "left")
+            .where(F.col("_age") == F.coalesce("_in", F.lit(len(folders) - 1))).select(*schema.fieldNames()))
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Read one complete stored version; a missing or incomplete version is an error."""
-    if version not in list_versions(spark, root):
-        raise FileNotFoundError(f"balance table under {root} has no complete version {version}")
-    return spark.read.schema(BALANCE_SCHEMA).parquet(f"{root.rstrip('/')}/{VERSION}={version}").select(*BALANCE_COLUMNS)
+    return read_folders(spark, version_folders(spark, root, version))
 
 
 def history(table: DataFrame) -> DataFrame:
@@ -171,41 +234,104 @@ def account_bucket(buckets: int):
         F.pmod(F.xxhash64("accountId"), F.lit(buckets))).cast("int")
 
 
-def publish(spark: SparkSession, series: DataFrame, root: str, buckets: int = 64,
-            version: int | None = None, extra_columns: tuple[str, ...] = (),
-            layout: str = "bucket") -> int:
-    """Write ``series`` as the next version under ``root`` and return its number.
+def account_folder(account: Column) -> Column:
+    """The folder value of an account in the ``account`` layout; no two accounts share one.
+
+    ``null`` for the null account, else ``id-`` and the URL-encoded id, or its SHA-256 where that would
+    be too long for a file name. Upper and lower case, spaces and leading zeros stay apart.
+    """
+    encoded = F.url_encode(account)
+    return (F.when(account.isNull(), F.lit("null"))
+            .when(F.length(encoded) <= FOLDER_NAME, F.concat(F.lit("id-"), encoded))
+            .otherwise(F.concat(F.lit("sha256-"), F.sha2(account, 256))))
+
+
+def read_account(spark: SparkSession, root: str, version: int, account: str | None) -> DataFrame:
+    """One account's rows of a version in the ``account`` layout, reading no other folder than its own."""
+    folders = version_folders(spark, root, version)
+    name = spark.range(1).select(account_folder(F.lit(account).cast("string"))).first()[0]
+    path = f"{folders[0]}/account={_partition_name(spark, name)}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], BALANCE_SCHEMA)
+    return spark.read.schema(BALANCE_SCHEMA).parquet(path)
+
+
+def _partition_name(spark: SparkSession, value: str) -> str:
+    """A partition value as Spark writes it in folder names."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+
+
+def write_version(spark: SparkSession, series: DataFrame, root: str, buckets: int = 64,
+                  extra_columns: tuple[str, ...] = (), layout: str = "bucket", accounts: DataFrame | None = None) -> str:
+    """Write ``series`` to a hidden folder under ``root``, ready to become a version; return its path.
 
     The schema must match BALANCE_SCHEMA (checked first); ``extra_columns``
     (such as the ledger position ``seq``) are stored after the six.
     ``layout="bucket"`` (the default) partitions the version by a hash bucket
     of the account, so every account's rows sit in one bucket folder and the
     folder count stays fixed; ``layout="account"`` writes one folder per
-    account, which suits few accounts and consumers that prune by account. Files are sorted by
+    account, for consumers that read single accounts. Files are sorted by
     account. Spark sizes the write tasks by the data, so a large account or bucket is written by
-    several tasks. The version becomes visible only when all of it is written. Writing onto an
-    existing version number, complete or not, fails.
+    several tasks. With ``accounts`` (their keys as ``_ak``), the version holds only these
+    accounts, in the ``bucket`` layout; ``series`` has all their rows.
     """
     require_schema(BALANCE_SCHEMA, series.select(*[c for c in series.columns if c not in extra_columns]))
     if layout not in ("bucket", "account"):
         raise ValueError(f"unknown layout {layout!r}")
-    if version is None:
-        existing = list_versions(spark, root, complete_only=False)
-        version = (max(existing) + 1) if existing else 0
-    target = f"{root.rstrip('/')}/{VERSION}={version}"
-    if exists(spark, target):
-        raise FileExistsError(f"{target} exists")
-    rows = series.select(*BALANCE_COLUMNS, *extra_columns)
-    folder = "accountId"
-    if layout == "bucket":
-        folder, rows = "bucket", rows.withColumn("bucket", account_bucket(buckets))
+    folder, value = ("bucket", account_bucket(buckets)) if layout == "bucket" else ("account", account_folder(F.col("accountId")))
+    rows = series.select(*BALANCE_COLUMNS, *extra_columns).withColumn(folder, value)
     order = dict.fromkeys([folder, "accountId", *(extra_columns or ("ts",))])
     written = hidden_path(root)
     rows.hint("rebalance", folder).sortWithinPartitions(*order).write.partitionBy(folder).parquet(written)
-    move(spark, written, target)
+    if accounts is not None:
+        accounts.select("_ak").write.parquet(f"{written}/{ACCOUNTS}/listed")
+    return written
+
+
+def write_changes(spark: SparkSession, series: DataFrame, accounts: DataFrame, root: str, buckets: int = 64,
+                  most_folders: int = 10) -> list[str]:
+    """Write the new series of some ``accounts``, ready to become the next version on top of the newest.
+
+    Returns the folders that the version is made of, the one just written first. One of more than
+    ``most_folders`` folders is written whole instead, so that reading stays cheap.
+    """
+    below = version_folders(spark, root, list_versions(spark, root)[-1])
+    extra = tuple(field for field in series.schema if field.name not in BALANCE_COLUMNS)
+    names = tuple(field.name for field in extra)
+    if len(below) < most_folders:
+        return [write_version(spark, series, root, buckets, names, accounts=accounts), *below]
+    kept = read_folders(spark, below, extra).withColumn("_ak", account_key("accountId")).join(accounts, "_ak", "left_anti").drop("_ak")
+    return [write_version(spark, kept.unionByName(series), root, buckets, names)]
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """One more than the highest version folder, complete or not."""
+    return max(list_versions(spark, root, complete_only=False), default=-1) + 1
+
+
+def publish(spark: SparkSession, series: DataFrame, root: str, buckets: int = 64,
+            version: int | None = None, extra_columns: tuple[str, ...] = (),
+            layout: str = "bucket", accounts: DataFrame | None = None) -> int:
+    """Write ``series`` as the next version under ``root`` and return its number (see ``write_version``).
+
+    The version becomes visible only when all of it is written. Writing onto an
+    existing version number, complete or not, fails.
+    """
+    version = next_version(spark, root) if version is None else version
+    target = f"{root.rstrip('/')}/{VERSION}={version}"
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists")
+    move(spark, write_version(spark, series, root, buckets, extra_columns, layout, accounts), target)
     return version
 
 
+def account_summary(series: DataFrame) -> DataFrame:
+    """Per account of one version: its rows, latest time, closing and lowest balance; null is an account too."""
+    return series.groupBy("accountId").agg(
+        F.count("*").alias("rowCount"), F.max("ts").alias("lastTs"), F.sum("delta").cast("decimal(38,2)").alias("closingBalance"),
+        F.min("runningBalance").alias("lowestBalance"))
+
+
 def diff(table: DataFrame, from_version: int, to_version: int) -> DataFrame:
     """Rows added and removed between two versions, compared as multisets.
 

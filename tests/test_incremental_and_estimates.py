@@ -1,11 +1,14 @@
 """Incremental updates equal full recomputation; estimates stay within their bounds."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import activation, approx, balances, overdrafts, sessions, volume
 from ledgerline.operators.series import SplitPolicy
 from ledgerline.plans import incremental, tables
+from ledgerline.sources import snapshots
 from ledgerline.sources.events import parse_event_lines
 from tests.helpers import assert_same_rows
 
@@ -30,11 +33,17 @@ def test_split_accounts_give_the_plain_result(log, chunk_rows):
     assert_same_rows(sessions.activity_sessions(log, policy=split).collect(), sessions.activity_sessions(log).collect())
 
 
-def test_update_balances_equals_full_recompute(log, batch):
-    previous = balances.balance_trends(log)
-    updated = incremental.update_balances(previous, log, batch)
-    full = balances.balance_trends(log.unionByName(batch))
-    assert_same_rows(updated.collect(), full.collect())
+def test_update_balances_equals_full_recompute_and_leaves_other_accounts_files_alone(spark, log, batch, scratch):
+    snapshots.publish(spark, balances.balance_trends(log), scratch, buckets=4)
+    size = lambda version: sum(p.stat().st_size for p in Path(scratch, f"version={version}").rglob("bucket=*/*.parquet"))
+    few = batch.where("pmod(xxhash64(accountId), 20) = 3")  # leaves out most accounts
+    half = few.where("eventId < '8'").select(*log.columns), few.where("eventId >= '8' or eventId is null").select(*log.columns)
+    assert incremental.update_balances(spark, scratch, log, half[0], buckets=4) == 1
+    assert incremental.update_balances(spark, scratch, log.unionByName(half[0]), half[1], buckets=4) == 2
+    newest = snapshots.read_version(spark, scratch, 2)
+    assert_same_rows(newest.collect(), balances.balance_trends(log.unionByName(few)).collect())
+    assert_same_rows(snapshots.read_version(spark, scratch, 0).collect(), balances.balance_trends(log).collect())
+    assert size(1) + size(2) < size(0)
 
 
 def test_upsert_current_balances_equals_full_recompute(log, batch):

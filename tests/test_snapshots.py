@@ -78,11 +78,35 @@ def test_schema_check(spark):
         snapshots.require_schema(BALANCE_SCHEMA, candidate)
 
 
-def test_account_layout_round_trip(spark, scratch):
-    root = f"{scratch}/by-account"
-    snapshots.publish(spark, spark.createDataFrame(V1, BALANCE_SCHEMA), root, buckets=2, layout="account")
-    got = snapshots.read_version(spark, root, 0)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(V1, key=str)
+def test_account_layout_keeps_every_id_apart(spark, scratch):
+    """Account ids made up for the test: null, empty, equal but for case, spaces or zeros, and too long for a file name."""
+    ids = [None, "", "a", "A", " a", "007", "7", "null", "__HIVE_DEFAULT_PARTITION__", "x/y=%1*?", "é 中", "l" * 400]
+    rows = [(name, T, T.date(), "AccountCredited", D(i), D(i)) for i, name in enumerate(ids)] * 2
+    version = snapshots.publish(spark, spark.createDataFrame(rows, BALANCE_SCHEMA), scratch, layout="account")
+    assert sorted(map(tuple, snapshots.read_version(spark, scratch, version).collect()), key=str) == sorted(rows, key=str)
+    assert len(snapshots.subfolders(spark, f"{scratch}/version={version}")) == len(ids)
+    for i, name in enumerate(ids):
+        own = snapshots.read_account(spark, scratch, version, name)
+        assert [tuple(r) for r in own.collect()] == [rows[i]] * 2
+        assert len({path.rsplit("/", 2)[1] for path in own.inputFiles()}) == 1
+    assert snapshots.read_account(spark, scratch, version, "other").count() == 0
+    summary = {r.accountId: (r.rowCount, r.closingBalance, r.lowestBalance) for r in
+               snapshots.account_summary(snapshots.read_version(spark, scratch, version)).collect()}
+    assert summary == {name: (2, D(2 * i), D(i)) for i, name in enumerate(ids)}
+
+
+def test_versions_of_changed_accounts_stack_and_are_written_whole_in_time(spark, scratch):
+    series = lambda rows: spark.createDataFrame(rows, BALANCE_SCHEMA)
+    snapshots.publish(spark, series(V0), scratch, buckets=2)
+    for number in range(1, 6):
+        changed = [(None, T, T.date(), "AccountCredited", D(number), D(number))] * number
+        accounts = spark.createDataFrame([("0",), ("1b",)] if number == 3 else [("0",)], "_ak string")
+        folders = snapshots.write_changes(spark, series(changed), accounts, scratch, buckets=2, most_folders=3)
+        assert len(folders) == {1: 2, 2: 3, 3: 1, 4: 2, 5: 3}[number]
+        snapshots.move(spark, folders[0], f"{scratch}/version={number}")
+        expected = changed + (V0[:2] if number < 3 else V0[:1])
+        assert sorted(map(tuple, snapshots.read_version(spark, scratch, number).collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, snapshots.read_version(spark, scratch, 0).collect()), key=str) == sorted(V0, key=str)
 
 
 def test_conform_balances_casts_and_orders(spark):
