@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.events import (
-    ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, known_type_filter, percentage,
-)
-from ledgerline.functions.time import hours_between
+from ledgerline.functions.events import ACCOUNT_CREATED, ACCOUNT_CREDITED, ACCOUNT_DEBITED, known_type_filter, percentage
+from ledgerline.functions.time import hours_between, utc_date
 from ledgerline.operators import quantiles
 
 PERCENTILES = (0.5, 0.9, 0.99)
@@ -120,3 +118,30 @@ def activation_by_cohort_day(events: DataFrame) -> DataFrame:
         F.count(F.when((h >= 0) & (h <= 24), 1)).alias("activatedWithinDay"))
     return per.select("cohortDate", "created", "activated", "activatedWithinDay",
                       percentage(F.col("activated"), F.col("created")).alias("activationRatePct"))
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Per week of account creation and week since then, how many of those accounts were active.
+
+    Weeks start on Monday, 00:00 UTC; week 0 is the creation week. An account is active in a week with a debit or
+    credit at or after its earliest dated creation. All created accounts of a week count as its cohort,
+    but for those without a creation time. Weeks without an active account have no row. Events are
+    reduced to the latest one per account and week first, so a busy account is a few rows.
+    """
+    kind = F.col("eventType")
+    week = F.trunc("date", "week")
+    weeks = (events.where(known_type_filter() & F.col("accountId").isNotNull() & F.col("ts").isNotNull())
+             .groupBy("accountId", week.alias("week"))
+             .agg(F.min(F.when(kind == ACCOUNT_CREATED, F.col("ts"))).alias("created"),
+                  F.max(F.when(kind != ACCOUNT_CREATED, F.col("ts"))).alias("lastActive")))
+    accounts = (weeks.groupBy("accountId")
+                .agg(F.min("created").alias("createdAt"), F.collect_list(F.struct("week", "lastActive")).alias("weeks"))
+                .where("createdAt is not null").withColumn("cohortWeek", F.trunc(utc_date("createdAt"), "week")))
+    active = F.filter("weeks", lambda w: w["lastActive"] >= F.col("createdAt"))
+    # The cohort itself is counted as one more entry, without a week.
+    marks = F.concat(F.array(F.lit(None).cast("date")), F.transform(active, lambda w: w["week"]))
+    counts = accounts.select("cohortWeek", F.explode(marks).alias("week")).groupBy("cohortWeek", "week").agg(F.count("*").alias("accounts"))
+    whole = counts.where("week is null").select("cohortWeek", F.col("accounts").alias("cohortAccounts"))
+    return (counts.where("week is not null").join(whole, "cohortWeek")
+            .select("cohortWeek", (F.datediff("week", "cohortWeek") / 7).cast("int").alias("weekNo"), "cohortAccounts",
+                    F.col("accounts").alias("activeAccounts"), (F.col("accounts") / F.col("cohortAccounts") * 100).alias("retentionPct")))

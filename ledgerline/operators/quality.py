@@ -7,7 +7,7 @@ else by its ingestion day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.events import (
@@ -76,18 +76,19 @@ def unparseable_timestamps(events: DataFrame) -> DataFrame:
 
 
 def event_type_variants(events: DataFrame) -> DataFrame:
-    """Unknown event-type values and which known type each one likely meant.
+    """Unknown event-type values and which known type each one likely meant."""
+    return (events.where(~is_known("eventType"))
+            .groupBy("eventType").agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("matchesKnown", likely_type()))
 
-    A value matches a known type when they are equal after removing spaces and
-    underscores and ignoring case.
-    """
+
+def likely_type() -> Column:
+    """The known type that ``eventType`` equals without spaces and underscores and ignoring case, else null."""
     norm = F.lower(F.regexp_replace(F.col("eventType"), "[ _]", ""))
     match = F.lit(None).cast("string")
     for known in reversed(KNOWN_EVENT_TYPES):
         match = F.when(norm == known.lower(), F.lit(known)).otherwise(match)
-    return (events.where(~is_known("eventType"))
-            .groupBy("eventType").agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("matchesKnown", match))
+    return match
 
 
 # The standard account id: 'account-' and exactly twelve ASCII digits.

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import activation, approx, balances, forecast, ingest, overdrafts, quality, sessions, volume
+from ledgerline.operators import (
+    activation, approx, balances, forecast, ingest, overdrafts, quality, risk, segments, sessions, spending, volume,
+)
 from ledgerline.operators.series import published_series
 from ledgerline.sources import events as event_sources
-from ledgerline.sources import snapshots
+from ledgerline.sources import landed_keys, snapshots
 
 
 def table_path(folder: str, name: str) -> str:
@@ -85,6 +87,22 @@ def overdraft_episodes(spark, folder): return overdrafts.overdraft_episodes(log(
 def time_in_overdraft(spark, folder): return overdrafts.time_in_overdraft(log(spark, folder))
 
 
+def weekly_retention(spark, folder): return activation.weekly_retention(log(spark, folder))
+def unusual_debits(spark, folder): return spending.unusual_debits(log(spark, folder))
+def overdraft_risk(spark, folder): return risk.overdraft_risk(log(spark, folder))
+def account_segments(spark, folder): return segments.account_segments(log(spark, folder))
+def landed_schema_drift(spark, folder): return landed_keys.landed_schema_drift(arrivals(spark, folder))
+
+
+def replay_balance_impact(spark, folder):
+    events = log(spark, folder)
+    return balances.replay_balance_impact(events, event_sources.with_event_time(quality.dedupe_replays(events)))
+
+
+def statement_corrections(spark, folder):
+    return balances.statement_corrections(event_sources.with_event_time(quality.dedupe_replays(log(spark, folder))))
+
+
 def daily_overdrawn_accounts(spark, folder):
     return overdrafts.daily_overdrawn_accounts(balances.daily_closing_balances(log(spark, folder)))
 

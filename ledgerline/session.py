@@ -18,6 +18,7 @@ def ledger_session(master: str | None = None, app_name: str = "ledgerline",
     time, even where splitting costs an extra shuffle after the join (a hot
     account joined to its per-account values is worth it). Streams keep their
     state in RocksDB on the executors' disks, since it grows with the accounts.
+    JSON values in which an object repeats a key are read rather than refused.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,7 @@ def ledger_session(master: str | None = None, app_name: str = "ledgerline",
                .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
