@@ -1,6 +1,6 @@
 """Classify text quality by the vote of the nearest labelled documents in a latent-semantic space."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 
 import numpy as np
@@ -55,34 +55,51 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 class NeighbourVote:
     """Labelled documents as points of a latent-semantic space; the nearest `k` vote on a text."""
 
-    def __init__(self, words: np.ndarray, shapes: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, rarity: np.ndarray,
-                 size: int = 64, shape_size: int = 32, k: int = 15):
+    def __init__(self, texts: list[bytes], labels: np.ndarray, stands_for: np.ndarray, rarity: np.ndarray,
+                 size: int = 64, shape_size: int = 32, k: int = 15, block: int = 256):
         self.k, self.labels, self.stands_for = min(k, len(labels)), labels.astype("f4"), stands_for.astype("f4")
+        shapes = shape_vectors(texts)
         self.rarity, self.mean = rarity.astype("f4"), shapes.mean(0)
         _, axes = np.linalg.eigh(np.cov((shapes - self.mean).T.astype("f8")))
         self.axes = np.ascontiguousarray(axes[:, ::-1][:, :shape_size], "f4")
         # Truncated SVD of the weighted words by subspace iteration.
-        terms = self._terms(words)
+        terms = self._blocks(texts, block)
         basis = np.random.default_rng(7).normal(size=(WORDS, size + 16)).astype("f4")
         for _ in range(5):
-            basis, _ = np.linalg.qr(terms.T @ (terms @ basis))
-        _, _, turn = np.linalg.svd(terms @ basis, full_matrices=False)
+            basis, _ = np.linalg.qr(sum(rows.T @ (rows @ basis) for rows in terms()))
+        _, _, turn = np.linalg.svd(np.vstack([rows @ basis for rows in terms()]), full_matrices=False)
         self.topics = np.ascontiguousarray(basis @ turn[:size].T, "f4")
-        self.points = self._points(words, shapes)
+        self.points = self._points(np.vstack([rows @ self.topics for rows in terms()]), shapes)
+
+    def _blocks(self, texts: list[bytes], block: int) -> Callable[[], Iterator[np.ndarray]]:
+        """The texts' weighted words, kept without their zeros and laid out a block of texts at a time."""
+        held = []
+        for at in range(0, len(texts), block):
+            rows = self._terms(word_counts(texts[at:at + block]))
+            places = np.flatnonzero(rows)
+            held.append((len(rows), places, rows.flat[places]))
+
+        def laid_out() -> Iterator[np.ndarray]:
+            for size, places, values in held:
+                rows = np.zeros((size, WORDS), "f4")
+                rows.flat[places] = values
+                yield rows
+
+        return laid_out
 
     def _terms(self, words: np.ndarray) -> np.ndarray:
         return _unit(np.log1p(words) * self.rarity)
 
-    def _points(self, words: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    def _points(self, topics: np.ndarray, shapes: np.ndarray) -> np.ndarray:
         """Topics of the words, and with half their length the shape of the text."""
-        return _unit(np.hstack([_unit(self._terms(words) @ self.topics), 0.5 * _unit((shapes - self.mean) @ self.axes)]))
+        return _unit(np.hstack([_unit(topics), 0.5 * _unit((shapes - self.mean) @ self.axes)]))
 
     def scores(self, texts: list[bytes], block: int = 256) -> np.ndarray:
         """Share of label 1 among the nearest neighbours, weighted by cosine and by how many documents each stands for."""
         out = np.empty(len(texts))
         for at in range(0, len(texts), block):
             part = texts[at:at + block]
-            near = self._points(word_counts(part), shape_vectors(part)) @ self.points.T
+            near = self._points(self._terms(word_counts(part)) @ self.topics, shape_vectors(part)) @ self.points.T
             best = np.argpartition(-near, self.k - 1, axis=1)[:, :self.k]
             weight = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 4 * self.stands_for[best]
             out[at:at + block] = (weight * self.labels[best]).sum(1) / weight.sum(1)
@@ -112,42 +129,31 @@ def fit_votes(labelled: DataFrame, documents: DataFrame | None = None, most_labe
     """Learn from `labelled` (`text`, `label` 0 or 1), at most `most_labelled` rows of either label by hash.
 
     Words weigh by their rarity over all `documents`, by default the labelled ones. A row's vote counts for as many rows as its label has for each one picked.
-    Gives None if either label is missing.
+    Rows that were picked before (`labelled_sample`) are all taken. Gives None if either label is missing.
     """
-    known = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    key = F.xxhash64("text")
-    picked = [known.where(F.col("label") == label).orderBy(key, "text").limit(most_labelled) for label in (0, 1)]
-
-    rows = picked[0].unionByName(picked[1]).toArrow()
+    known = labelled.where("text is not null and label in (0, 1)").withColumn("label", F.col("label").cast("int"))
+    if "stands_for" not in known.columns:
+        known = _picked(known.select("text", "label"), "text", most_labelled)
+    rows = known.select("text", "label", "stands_for").orderBy("label", F.xxhash64("text"), "text").toArrow()
     labels = rows.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         return None
-    known_of = dict(known.groupBy("label").count().collect())
-    stands_for = np.array([known_of[0], known_of[1]]) / np.bincount(labels, minlength=2)
     texts = [text.encode() for text in rows.column("text").to_pylist()]
-    words = np.concatenate([word_counts(texts[i:i + 256]) for i in range(0, len(texts), 256)])
-    return NeighbourVote(words, shape_vectors(texts), labels, stands_for[labels], word_rarity(labelled if documents is None else documents))
+    return NeighbourVote(texts, labels, rows.column("stands_for").to_numpy(), word_rarity(labelled if documents is None else documents))
 
 
-def score_quality(documents: DataFrame, model: NeighbourVote | None, into: str = "quality_score") -> DataFrame:
-    """Add the chance of label 1 for each whole `text`, as the double column `into`.
+def labelled_sample(documents: DataFrame, labels: DataFrame, most_labelled: int = 2000) -> DataFrame:
+    """`text`, `label` and `stands_for` of at most `most_labelled` documents of either label, drawn by a hash of `doc_id`.
 
-    The model's labelled points go to every task: their number has the bound that fitting sets.
-    Null and empty texts are scored as a text without terms. Without a model every score is 0.5.
-    Other columns pass through, except one named like `into`; repeated rows score alike.
+    `labels` has `doc_id` and `label`. Only ids are joined to draw them; then the few texts are fetched.
     """
-    kept = documents.drop(into)
-    if model is None:
-        return kept.withColumn(into, F.lit(0.5))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            done = []
-            for at in range(0, len(batch), 256):
-                part = [(text or "").encode() for text in batch.iloc[at:at + 256]]
-                done.append(shared.value.scores(part))
-            yield pd.Series(np.concatenate(done) if done else np.empty(0))
-
-    return kept.withColumn(into, score("text"))
+    known = documents.select("doc_id").join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(_picked(known, "doc_id", most_labelled)), "doc_id").drop("doc_id")
+
+
+def _picked(known: DataFrame, key: str, most: int) -> DataFrame:
+    """At most `most` rows of either label by a hash of `key`, and how many rows each `stands_for`."""
+    zero, one = (known.where(F.col("label") == label).orderBy(F.xxhash64(key), key).limit(most) for label in (0, 1))
+    totals = known.groupBy("label").agg(F.count("*").alias("all"))  # two rows
+    return (zero.unionByName(one).join(F.broadcast(totals), "label")
+            .withColumn("stands_for", F.col("all") / F.least("all", F.lit(most))).drop("all"))

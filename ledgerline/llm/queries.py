@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(documents: DataFrame, labels: DataFrame, into: str) -> DataFrame:
     """Score `documents` by the `quality` that `labels` gives some of them, but for those held out."""
     learned = labels.where(document_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
-    labelled = documents.select("doc_id", "text").join(learned, "doc_id")
+    labelled = quality_votes.labelled_sample(documents, learned)
     return quality_votes.score_quality(documents, quality_votes.fit_votes(labelled, documents), into)
 
 
