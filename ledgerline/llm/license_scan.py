@@ -244,9 +244,12 @@ def scan_licenses(documents: DataFrame, licences: str = LICENCES, into: str = "l
     have no words and no labels. Repeated rows are judged alike; an empty table stays empty.
     """
     plain = F.regexp_replace(ascii_lower(F.coalesce("text", F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    signatures = signature_rules(licences)
+    # Keywords start with a word, so they are looked for at blanks only.
+    any_keyword = f" (?:{'|'.join(sorted({keyword for _, _, keyword, _, _ in signatures}))})"
     rules = F.array(*[F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(pattern).alias("pattern"), F.lit(score).alias("score"))
-                      for priority, label, keyword, pattern, score in signature_rules(licences)])
+                      for priority, label, keyword, pattern, score in signatures])
     none = F.array().cast(FOUND)
 
     def scan(text: Column) -> Column:
@@ -255,8 +258,7 @@ def scan_licenses(documents: DataFrame, licences: str = LICENCES, into: str = "l
         base = F.array_compact(F.array(*[F.when(held, F.lit(label)) for held, (_, label) in zip(holds, BASE_PHRASES)]))
         places = F.when(any_base, let(F.split(F.trim(text), " "), lambda words: F.concat(
             *[_places(words, phrase.split()) for phrase, _ in BASE_PHRASES])))
-        gate = F.regexp_like(text, F.lit(r"licen[sc]e| cc |cc0|gpl|public ?domain|creative commons"
-                                       r"|permission is hereby|permission to use copy|redistribution and use|implied warranty"))
+        gate = F.regexp_like(text, F.lit(any_keyword))
         found = F.when(gate, let(F.filter(rules, lambda r: F.contains(text, r["keyword"])), lambda active: _claims(text, active)))
         return let(F.struct(base.alias("base"), places.alias("places"), F.coalesce(found, none).alias("found")), lambda x: F.struct(
             F.regexp_count(text, F.lit("[^ ]+")).cast("long").alias("n_words"),

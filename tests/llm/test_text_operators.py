@@ -184,11 +184,48 @@ def test_licences_are_found_by_notice_url_id_and_passage(spark):
         "Apache License, 2-clause BSD license": "bsd-2",
         "GNU General Public License as published by the Free Software Foundation, either version 2 of": "gpl-2",
         "A driving license, and a talk at MIT about the Apache people": "",
+        "Released under MIT.": "mit",
+        "Distributed under Apache-2.0": "apache-2",
+        "Available under the ODbL": "odbl-1",
     }
     rows = license_scan.scan_licenses(spark.createDataFrame([(text,) for text in expected], "text string"))
     assert {r["text"]: r["labels"] for r in rows.select("text", "licenses.labels").collect()} == expected
 
 
+def shortest_match(pattern):
+    """The shortest text of a rule's pattern, taking the first of alternatives."""
+    def of(parts):
+        out = ""
+        for kind, value in parts:
+            name = str(kind)
+            if name == "LITERAL":
+                out += chr(value)
+            elif name == "IN":
+                out += "w" if str(value[0][0]) == "NEGATE" else of(value[:1])
+            elif name == "RANGE":
+                out += chr(value[0])
+            elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+                out += of(value[2]) * value[0]
+            elif name == "NOT_LITERAL":
+                out += "w"
+            elif name == "SUBPATTERN":
+                out += of(value[3])
+            elif name == "BRANCH":
+                out += of(value[1][0])
+        return out
+
+    return of(re._parser.parse(pattern))
+
+
+def test_every_signature_gives_its_label(spark):
+    named = [(label, f"Text {shortest_match(pattern)}.") for table in (license_scan.LICENCES, license_scan.PASSAGES)
+             for label, _, pattern in license_scan._table(table)]
+    named += [(label, f"Released under {shortest_match(pattern)}.") for label, _, pattern in license_scan._table(license_scan.SHORT_NAMES)]
+    rows = license_scan.scan_licenses(spark.createDataFrame(named, "label string, text string").repartition(8)).collect()
+    assert len(rows) == len(named) > 100
+    assert [(r["label"], r["text"], r["licenses"]["labels"]) for r in rows if r["label"] not in r["licenses"]["labels"].split(",")] == []
+
+
 def test_model_scores_equal_counts(documents, empty):
     model = ngram_model.train(documents)
     tokens = [[*(r["text"] or "").encode().lower().split(), b" "] for r in documents.collect()]
