@@ -61,7 +61,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20):
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 2 << 20):
     """Cut an Arrow batch into runs of rows whose texts hold about `most_bytes` at most."""
     sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
     start = held = 0
