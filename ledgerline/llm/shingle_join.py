@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -197,8 +198,8 @@ def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels:
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Likeness, most_sent: int = 1_000_000,
-             most_bytes: int = 16 << 20) -> DataFrame:
-    """The pairs `a`, `b` of set ids that really link, by their whole texts."""
+             most_bytes: int = 6 << 20) -> DataFrame:
+    """The pairs `a`, `b` of set ids that really link, by their whole texts, which travel compressed."""
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("set_id", "holder")
     wanted = stored(wanted, "wanted")
@@ -206,16 +207,22 @@ def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Like
     if holders.count() <= most_sent:  # a list of known size spares the shuffle of all texts
         holders = F.broadcast(holders)
 
+    def opened(texts: pa.Array) -> list[np.ndarray]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return shingle_sets([unpack(text) for text in texts.to_pylist()], like.words)
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = [_set_id(s) for s in shingle_sets(rows.column("text").to_pylist(), like.words)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), rows.column("text")], names=["set_id", "text"])
+                texts = [text or b"" for text in rows.column("text").to_pylist()]
+                ids = [_set_id(s) for s in shingle_sets(texts, like.words)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(pack, texts), pa.binary())], names=["set_id", "text"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
-                one, other = (shingle_sets(rows.column(name).to_pylist(), like.words) for name in ("text", "other"))
+            for rows in slices(batch, "text", 1 << 19):
+                one, other = (opened(rows.column(name)) for name in ("text", "other"))
                 yield rows.select(["a", "b"]).filter(pa.array([like.links(a, b) for a, b in zip(one, other)], pa.bool_()))
 
     texts = (_texts(documents).withColumn("holder", F.coalesce("doc_id", F.lit(-2 ** 63))).join(holders, "holder")
@@ -225,7 +232,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Like
         # Few texts with many pairs among them go to every task once, instead of along with each pair.
         rows = texts.toArrow()
         shared = documents.sparkSession.sparkContext.broadcast(
-            dict(zip(rows.column("set_id").to_pylist(), shingle_sets(rows.column("text").to_pylist(), like.words))))
+            dict(zip(rows.column("set_id").to_pylist(), opened(rows.column("text")))))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = shared.value
