@@ -23,9 +23,10 @@ END = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 STEPS = 16  # a unit of log10 in quantised probabilities
 SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-#: What tasks send of each shard's counts, and how it is stored.
-COUNTS = {"words": "u8", "word_counts": "u4", "pairs": "u8", "pair_counts": "u4",
-          "heads": "u8", "follow": "u4", "thirds": "u4", "triple_counts": "u4"}
+#: What tasks send of each shard's counts, and how it is stored. Pairs come as their distinct first
+#: words, how many pairs each begins and the second words; runs of three as how many follow each pair and the third words.
+COUNTS = {"words": "u8", "word_counts": "u4", "firsts": "u4", "spread": "u4", "seconds": "u4", "pair_counts": "u4",
+          "follow": "u4", "thirds": "u4", "triple_counts": "u4"}
 
 
 class MonotoneList:
@@ -235,16 +236,25 @@ def _triples(pairs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, pairs[at - 1], pairs[at] & np.uint64(0xFFFFFFFF)
 
 
-def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000) -> NgramModel:
+def _runs_of_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an ascending list, and how often each stands there."""
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, "i8")
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000, shard_bytes: int = 32 << 20) -> NgramModel:
     """Count all words, word pairs and runs of three words of every `text` and build the trie's shards from them.
 
     Tasks count what they read and send the counts on by range of hash, so that a shard holds a
     word's count along with all that follows it; even the commonest word sends one count a task and
-    pair. Each shard becomes one file in the shared folder. There are as many shards as shuffle
-    partitions. Null and empty texts hold their end token alone; an empty table gives an empty model.
+    pair. Each shard becomes one file in the shared folder. There is a shard for every `shard_bytes` of
+    text, and at least one for each shuffle partition, so that a shard stays small however much text there is.
+    Null and empty texts hold their end token alone; an empty table gives an empty model.
     """
     spark = documents.sparkSession
-    shards, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), shared_path(spark, "ngrams")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // shard_bytes))
+    folder = shared_path(spark, "ngrams")
     if "://" not in folder:  # a path, or Hadoop's short form of one
         folder = f"file://{folder.removeprefix('file:')}"
     store, name = fs.FileSystem.from_uri(folder)
@@ -258,16 +268,19 @@ def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000) -
             held.clear()
             bounds = lambda keys: np.searchsorted(_shard_of(keys, shards), np.arange(shards + 1, dtype="u8"))
             cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
-            columns = []
-            for keys, counts in (np.unique(x, return_counts=True) for x in (tokens, pairs)):
-                columns += [cut(keys, bounds(keys)), cut(counts.astype("u4"), bounds(keys))]
-            # A pair is sent once, with the number of different words that follow it.
-            heads, place = np.unique(heads, return_inverse=True)
-            triples, counts = np.unique((place.astype("u8") << HALF) | thirds, return_counts=True)
-            follow, at = np.bincount((triples >> HALF).astype("i8"), minlength=len(heads)), bounds(heads)
-            ends = np.append(0, np.cumsum(follow))[at]
-            columns += [cut(heads, at), cut(follow.astype("u4"), at), cut(triples.astype("u4"), ends), cut(counts.astype("u4"), ends)]
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype="i4")), *columns], names=["shard", *COUNTS])
+            words, word_counts = np.unique(tokens, return_counts=True)
+            pairs, pair_counts = np.unique(pairs, return_counts=True)
+            firsts, spread = _runs_of_equals(pairs >> HALF)
+            triples, triple_counts = np.unique((np.searchsorted(pairs, heads).astype("u8") << HALF) | thirds, return_counts=True)
+            follow = np.bincount((triples >> HALF).astype("i8"), minlength=len(pairs))
+            by_word, by_first, by_pair = bounds(words), bounds(firsts << HALF), bounds(pairs)
+            by_triple = np.append(0, np.cumsum(follow))[by_pair]
+            parts = {"words": (words, by_word), "word_counts": (word_counts, by_word), "firsts": (firsts, by_first),
+                     "spread": (spread, by_first), "seconds": (pairs, by_pair), "pair_counts": (pair_counts, by_pair),
+                     "follow": (follow, by_pair), "thirds": (triples, by_triple), "triple_counts": (triple_counts, by_triple)}
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(shards, dtype="i4")), *(cut(parts[name][0].astype(kind), parts[name][1]) for name, kind in COUNTS.items())],
+                names=["shard", *COUNTS])
 
         for batch in batches:
             for rows in slices(batch, "text"):
@@ -281,8 +294,9 @@ def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000) -
     def build(table: pa.Table) -> pa.Table:
         gather = lambda column: np.frombuffer(b"".join(table.column(column).to_pylist()), COUNTS[column])
         words, counts = _totals(gather("words"), gather("word_counts"))
-        pairs, pair_counts = _totals(gather("pairs"), gather("pair_counts"))
-        place = np.searchsorted(pairs, np.repeat(gather("heads"), gather("follow")))
+        sent_pairs = (np.repeat(gather("firsts").astype("u8"), gather("spread")) << HALF) | gather("seconds")
+        pairs, pair_counts = _totals(sent_pairs, gather("pair_counts"))
+        place = np.repeat(np.searchsorted(pairs, sent_pairs), gather("follow"))
         triples, triple_counts = _totals((place.astype("u8") << HALF) | gather("thirds"), gather("triple_counts"))
         path = f"{folder}/{uuid.uuid4().hex}"  # a repeated task writes a file of its own
         write_arrays(path, build_trie(words, counts, pairs, pair_counts, triples, triple_counts, discount))
