@@ -20,7 +20,7 @@ from ledgerline.llm.hashing import word_hashes
 
 #: Hash of the token that ends a text and stands before its first word. No word holds a blank.
 END = np.uint64(0x9E3779B97F4A7C15)
-HALF = np.uint64(32)
+HALF, LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 STEPS = 16  # a unit of log10 in quantised probabilities
 SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 #: What tasks send of each shard's counts, and how it is stored. Pairs come as their distinct first
@@ -55,9 +55,8 @@ class MonotoneList:
         zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(words).astype("i8"))])
         return [np.array([count, bits], "i8"), np.concatenate([*packed, np.zeros(8, "u1")]), words, zeros[:-1]]
 
-    def _begins(self, high: np.ndarray) -> np.ndarray:
-        """How many numbers have a smaller high part: found from the place of the zero that ends it."""
-        nth = np.maximum(high - 1, 0)
+    def _zeros(self, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word and bit of the zeros with these numbers."""
         word = np.searchsorted(self.zeros, nth, "right") - 1
         left, rest, place = nth - self.zeros[word], ~self.high[word], np.zeros(len(nth), "i8")
         for width in (32, 16, 8, 4, 2, 1):
@@ -65,7 +64,22 @@ class MonotoneList:
             over = left >= below
             left, place = left - below * over, place + width * over
             rest = rest >> (width * over).astype("u8")
-        return np.where(high > 0, word * 64 + place - nth, 0)
+        return word, place
+
+    def _stretch(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the first number with each high part and of the first with a larger one.
+
+        A zero ends the numbers of a high part, so the next zero after that of the part before ends
+        its own. It mostly stands in the same word; the others are looked up.
+        """
+        word, place = self._zeros(np.maximum(high - 1, 0))
+        begin = np.where(high > 0, word * 64 + place - high + 1, 0)
+        later = (~self.high[word] >> place.astype("u8")) >> np.uint64(1)
+        end = begin + np.bitwise_count((later & -later) - np.uint64(1))
+        far = np.flatnonzero((later == 0) | (high == 0))
+        word, place = self._zeros(high[far])
+        end[far] = word * 64 + place - high[far]
+        return begin, np.minimum(end, self.count)
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         bit = i * self.bits
@@ -79,7 +93,7 @@ class MonotoneList:
         high = values >> np.uint64(self.bits)
         there = np.flatnonzero(high < np.uint64(len(self.high) * 64 - self.count))
         high = high[there].astype("i8")
-        begin, end = self._begins(high), np.minimum(self._begins(high + 1), self.count)
+        begin, end = self._stretch(high)
         if not self.bits:
             out[there] = np.where(begin < end, begin, -1)
             return out
@@ -127,10 +141,9 @@ def build_trie(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_co
     `pairs` hold the half hashes of two words, `triples` the place of a pair and the third word's half hash.
     """
     heads, context = np.unique(pairs >> HALF, return_inverse=True)
-    half = np.uint64(0xFFFFFFFF)
     return [*MonotoneList.encode(words), counts.astype("u8"), *MonotoneList.encode(heads),
-            *_level(context, len(heads), pairs & half, pair_counts, discount),
-            *_level((triples >> HALF).astype("i8"), len(pairs), triples & half, triple_counts, discount)]
+            *_level(context, len(heads), pairs & LOW_HALF, pair_counts, discount),
+            *_level((triples >> HALF).astype("i8"), len(pairs), triples & LOW_HALF, triple_counts, discount)]
 
 
 def write_arrays(path: str, arrays: list[np.ndarray]) -> None:
@@ -173,24 +186,19 @@ class Shard:
         place = self.words.find(words)
         return np.where(place >= 0, self.counts[place], 0) if len(self.counts) else np.zeros(len(words), "u8")
 
-    def _pair(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of each pair's first word among the contexts and of the pair, -1 for unknown ones."""
-        context, place = self.contexts.find(pairs >> HALF), np.full(len(pairs), -1, "i8")
-        known = np.flatnonzero(context >= 0)
-        place[known] = self.runs.find((context[known].astype("u8") << HALF) | (pairs[known] & np.uint64(0xFFFFFFFF)))
-        return context, place
-
-    def shares(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Share of each pair's word after its context, and the share that the context leaves to single words."""
-        context, place = self._pair(pairs)
-        return _share(self.levels, place, 0.0), _share(self.left, context, 1.0)
+    def shares(self, pairs: np.ndarray, heads: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Share of each pair's last word after its first, and the share that the first leaves to single words.
 
-    def third_shares(self, pairs: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Share of each third word after its pair, and the share that the pair leaves to shorter contexts."""
-        _, pair = self._pair(pairs)
-        place, known = np.full(len(pairs), -1, "i8"), np.flatnonzero(pair >= 0)
-        place[known] = self.pair_runs.find((pair[known].astype("u8") << HALF) | thirds[known])
-        return _share(self.pair_levels, place, 0.0), _share(self.pair_left, pair, 1.0)
+        Then the same for runs of three: `heads` tells which of the pairs begins each, `thirds` its last word.
+        """
+        context, pair = self.contexts.find(pairs >> HALF), np.full(len(pairs), -1, "i8")
+        known = np.flatnonzero(context >= 0)
+        pair[known] = self.runs.find((context[known].astype("u8") << HALF) | (pairs[known] & LOW_HALF))
+        head, run = pair[heads], np.full(len(heads), -1, "i8")
+        known = np.flatnonzero(head >= 0)
+        run[known] = self.pair_runs.find((head[known].astype("u8") << HALF) | thirds[known])
+        return (_share(self.levels, pair, 0.0), _share(self.left, context, 1.0),
+                _share(self.pair_levels, run, 0.0), _share(self.pair_left, head, 1.0))
 
 
 def _share(levels: np.ndarray, place: np.ndarray, unknown: float) -> np.ndarray:
@@ -228,12 +236,11 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tokens, ((before >> HALF) << HALF) | (tokens >> HALF), starts
 
 
-def _triples(pairs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the tokens with two tokens of their text before them, those two as a pair, and the token's half hash."""
+def _thirds(pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places of the tokens with two tokens of their text before them."""
     inner = np.ones(len(pairs), bool)
     inner[starts] = False
-    at = np.flatnonzero(inner)
-    return at, pairs[at - 1], pairs[at] & np.uint64(0xFFFFFFFF)
+    return np.flatnonzero(inner)
 
 
 def _runs_of_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -264,14 +271,15 @@ def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000, s
         held: list[tuple[np.ndarray, ...]] = []
 
         def send() -> pa.RecordBatch:
-            tokens, pairs, heads, thirds = map(np.concatenate, zip(*held))
+            tokens, pairs, third = map(np.concatenate, zip(*held))
             held.clear()
             bounds = lambda keys: np.searchsorted(_shard_of(keys, shards), np.arange(shards + 1, dtype="u8"))
             cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
             words, word_counts = np.unique(tokens, return_counts=True)
-            pairs, pair_counts = np.unique(pairs, return_counts=True)
+            ends = pairs[third] & LOW_HALF
+            pairs, places, pair_counts = np.unique(pairs, return_inverse=True, return_counts=True)
             firsts, spread = _runs_of_equals(pairs >> HALF)
-            triples, triple_counts = np.unique((np.searchsorted(pairs, heads).astype("u8") << HALF) | thirds, return_counts=True)
+            triples, triple_counts = np.unique((places[third - 1].astype("u8") << HALF) | ends, return_counts=True)
             follow = np.bincount((triples >> HALF).astype("i8"), minlength=len(pairs))
             by_word, by_first, by_pair = bounds(words), bounds(firsts << HALF), bounds(pairs)
             by_triple = np.append(0, np.cumsum(follow))[by_pair]
@@ -285,8 +293,9 @@ def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000, s
         for batch in batches:
             for rows in slices(batch, "text"):
                 tokens, pairs, starts = _tokens(rows.column("text").to_pylist())
-                held.append((tokens, pairs, *_triples(pairs, starts)[1:]))
-                if sum(len(own[0]) for own in held) >= hold:
+                before = sum(len(own[0]) for own in held)
+                held.append((tokens, pairs, _thirds(pairs, starts) + before))
+                if before + len(tokens) >= hold:
                     yield send()
         if held:
             yield send()
@@ -309,23 +318,36 @@ def train(documents: DataFrame, discount: float = 0.75, hold: int = 4_000_000, s
                       sum(row["tokens"] for row in built.values()), sum(row["types"] for row in built.values()))
 
 
-def _by_shard(model: NgramModel, keys: np.ndarray, ask, outputs: int, thirds: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-    """Ask each shard for its part of the distinct keys; gives the answers and where each key's stands.
-
-    With `thirds`, the keys are pairs and asked along with the word after them.
-    """
-    distinct, places = np.unique(keys, return_inverse=True)
-    more = None
-    if thirds is not None:
-        triples, places = np.unique((places.astype("u8") << HALF) | thirds, return_inverse=True)
-        distinct, more = distinct[(triples >> HALF).astype("i8")], triples & np.uint64(0xFFFFFFFF)
-    out = [np.zeros(len(distinct)) for _ in range(outputs - 1)] + [np.ones(len(distinct)) if outputs > 1 else np.zeros(len(distinct))]
-    bounds = np.searchsorted(_shard_of(distinct, len(model.paths)), np.arange(len(model.paths) + 1, dtype="u8"))
+def _parts(model: NgramModel, keys: np.ndarray) -> Iterator[tuple[Shard, int, int]]:
+    """The shards that an ascending list of keys falls into, each with the bounds of its part."""
+    bounds = np.searchsorted(_shard_of(keys, len(model.paths)), np.arange(len(model.paths) + 1, dtype="u8"))
     for path, a, b in zip(model.paths, bounds[:-1], bounds[1:]):
         if path and a < b:
-            for column, answer in zip(out, ask(_shard(path), distinct[a:b], *(() if more is None else (more[a:b],)))):
-                column[a:b] = answer
-    return out, places
+            yield _shard(path), a, b
+
+
+def _word_counts(model: NgramModel, tokens: np.ndarray) -> np.ndarray:
+    """How often each token stands in the training texts."""
+    distinct, places = np.unique(tokens, return_inverse=True)
+    counts = np.zeros(len(distinct))
+    for shard, a, b in _parts(model, distinct):
+        counts[a:b] = shard.count(distinct[a:b])
+    return counts[places]
+
+
+def _after(model: NgramModel, pairs: np.ndarray, starts: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Probability of each token after the two before it, given its probability `alone`."""
+    distinct, places = np.unique(pairs, return_inverse=True)
+    third = _thirds(pairs, starts)
+    runs, run_places = np.unique((places[third - 1].astype("u8") << HALF) | (pairs[third] & LOW_HALF), return_inverse=True)
+    heads = (runs >> HALF).astype("i8")
+    own, left, run_own, run_left = np.zeros(len(distinct)), np.ones(len(distinct)), np.zeros(len(runs)), np.ones(len(runs))
+    for shard, a, b in _parts(model, distinct):
+        c, d = np.searchsorted(heads, (a, b))
+        own[a:b], left[a:b], run_own[c:d], run_left[c:d] = shard.shares(distinct[a:b], heads[c:d] - a, runs[c:d] & LOW_HALF)
+    out = own[places] + left[places] * alone
+    out[third] = run_own[run_places] + run_left[run_places] * out[third]
+    return out
 
 
 def score_texts(documents: DataFrame, model: NgramModel, held_out: Column | None = None, smoothing: float = 0.1) -> DataFrame:
@@ -343,16 +365,11 @@ def score_texts(documents: DataFrame, model: NgramModel, held_out: Column | None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 4 << 20):
                 tokens, pairs, starts = _tokens(rows.column("text").to_pylist())
-                (counts,), at = _by_shard(model, tokens, lambda shard, keys: (shard.count(keys),), 1)
-                counts = counts[at]
-                (own, left), at = _by_shard(model, pairs, Shard.shares, 2)
+                counts = _word_counts(model, tokens)
                 alone = (counts + smoothing) / whole
-                after = own[at] + left[at] * alone
-                third, heads, halves = _triples(pairs, starts)
-                (own, left), at = _by_shard(model, heads, Shard.third_shares, 2, halves)
-                after[third] = own[at] + left[at] * after[third]
+                after = _after(model, pairs, starts, alone)
                 total = lambda values: np.add.reduceat(values, starts)
                 sizes = np.diff(np.append(starts, len(tokens)))
                 yield pa.RecordBatch.from_arrays(
