@@ -44,7 +44,27 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-class WordEncoder:
+def _read_spec(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+class _Encoder:
+    """Encodes texts; where a text spells out a token that the file adds, such as an end mark, it gets that token's id.
+
+    The parts between such tokens are encoded each on their own, as the tokenizers library does.
+    """
+
+    def __init__(self, spec: dict):
+        self.added = {token["content"]: _packed([token["id"]]) for token in spec["added_tokens"]}
+        self.marks = re.compile("(" + "|".join(map(re.escape, self.added)) + ")" if self.added else r"(?!)")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [b"".join(self.added.get(part) or self.plain(part) for part in self.marks.split(text) if part)
+                if self.marks.search(text) else self.plain(text) for text in texts]
+
+
+class WordEncoder(_Encoder):
     """Ids of a tokenizers file whose words end in a marker, which lower-cases and drops white space.
 
     Its split pattern never joins anything across white space, nor a run of letters and digits with
@@ -59,6 +79,7 @@ class WordEncoder:
     def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
+        super().__init__(_read_spec(path))
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -75,9 +96,10 @@ class WordEncoder:
         parts = self.pieces(piece)
         return self._whole(piece) if len(parts) == 1 else b"".join(map(self.cache.__getitem__, parts))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [self._whole(text) if self.whole_only(text) or not (text.isascii() or _composed(text))
-                else b"".join(map(self.cache.__getitem__, text.lower().split())) for text in texts]
+    def plain(self, text: str) -> bytes:
+        if self.whole_only(text) or not (text.isascii() or _composed(text)):
+            return self._whole(text)
+        return b"".join(map(self.cache.__getitem__, text.lower().split()))
 
 
 def _composed(text: str) -> bool:
@@ -86,7 +108,7 @@ def _composed(text: str) -> bool:
     return unicodedata.is_normalized("NFC", text)
 
 
-class ByteEncoder:
+class ByteEncoder(_Encoder):
     """Ids of a byte-level BPE tokenizers file, computed with tiktoken from the file's vocabulary.
 
     Its ids are in order of merging, which is all that tiktoken needs to give the same ids. A blank
@@ -99,16 +121,15 @@ class ByteEncoder:
     def __init__(self, path: str, most: int = 600_000):
         import tiktoken
 
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        special = {token["content"] for token in spec["added_tokens"]}
+        spec = _read_spec(path)
+        super().__init__(spec)
         bytes_of = {sign: b for b, sign in BYTE_SIGNS.items()}
-        ranks = {bytes(bytes_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(bytes_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.added}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
         self.cache = _Pieces(lambda piece: _packed(self.encoding.encode_ordinary(piece)), most)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(map(self.cache.__getitem__, self.pieces(text))) for text in texts]
+    def plain(self, text: str) -> bytes:
+        return b"".join(map(self.cache.__getitem__, self.pieces(text)))
 
 
 @lru_cache(maxsize=2)

@@ -45,9 +45,8 @@ def empty(spark):
 @pytest.mark.parametrize("kind, name", [(WordEncoder, "word_bpe_49k.json"), (ByteEncoder, "byte_bpe_50k.json")])
 def test_ids_equal_those_of_the_tokenizer(kind, name):
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     rng = random.Random(5)
-    signs = list("aAbZ.,'_-5²½Ⅷ \t\n\r\x1c\xa0​é́ßİΣ中😀\x00") + ["'s", "'ll", "  ", "The", "<|endoftext|>"]
+    signs = list("aAbZ.,'_-5²½Ⅷ \t\n\r\x1c\xa0​é́ßİΣ中😀\x00") + ["'s", "'ll", "  ", "The", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)]
     expected = [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch(texts, add_special_tokens=False)]
     assert kind(tokenizer_file(name)).encode(texts) == expected
@@ -58,7 +57,6 @@ def test_token_files_give_back_all_ids(spark, documents, empty, scratch):
     path = os.path.join(scratch, "tokens")
     token_store.write_tokens(documents, path, tokenizer_file("word_bpe_49k.json"))
     whole = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    whole.encode_special_tokens = True
     start = 0
     expected = []
     for row in sorted(documents.collect(), key=lambda r: r["doc_id"]):
@@ -75,7 +73,6 @@ def test_token_files_give_back_all_ids(spark, documents, empty, scratch):
 def test_packing_loses_no_token_and_fills_sequences(documents, empty):
     pieces = packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), size=256).toPandas()
     whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
     for doc_id, own in pieces[pieces.doc_id != 12].groupby("doc_id"):
         ids = np.array([*whole.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
