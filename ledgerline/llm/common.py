@@ -38,6 +38,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """`name`, with as many underscores before it as it takes to differ from all columns of a frame."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the folder that driver and executors share.
 

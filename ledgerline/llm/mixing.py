@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import SPACES, stored, word_count
+from ledgerline.llm.common import SPACES, free_name, stored, word_count
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -81,8 +81,9 @@ def mix_sources(documents: DataFrame, size: Column | None = None, weights: tuple
     narrow = stored(sized.select("source", f"{into}.key", f"{into}.size"), "mix-sizes")
     sources = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     cuts = stored(_cuts(narrow, source_targets(sources, weights, share, most)), "mix-cuts")
-    cuts = cuts.select(F.struct("*").alias("_cut"))
-    own, cut = F.col(into), F.col("_cut")
+    beside = free_name(sized, "_cut")
+    cuts = cuts.select(F.struct("*").alias(beside))
+    own, cut = F.col(into), F.col(beside)
     part = (F.when(own["key"] == cut["cut_key"], F.round(own["size"] * cut["cut_share"]).cast("long"))
             .when(own["key"] < cut["cut_key"], own["size"])
             .otherwise(F.lit(0)))
@@ -90,7 +91,7 @@ def mix_sources(documents: DataFrame, size: Column | None = None, weights: tuple
             .withColumn(into, F.struct(own["size"].alias("size"), cut["source_size"].alias("source_size"),
                                        cut["target"].alias("target"),
                                        (cut["epochs"] * own["size"] + part).alias("taken")))
-            .drop("_cut"))
+            .drop(beside))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
@@ -99,9 +100,10 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     A document that its source's budget cuts through comes with as many of its first words as the
     budget still holds.
     """
-    mix = mix_sources(documents, into="_mix", **options)
-    size, taken, left = F.col("_mix.size"), F.col("_mix.taken"), F.col("_left").cast("int")
-    rows = mix.withColumn("_left", F.explode(F.when(taken > 0, F.sequence(taken, F.lit(1), -size))))
+    into, to_give = free_name(documents, "_mix"), free_name(documents, "_left")
+    mix = mix_sources(documents, into=into, **options)
+    size, taken, left = F.col(into)["size"], F.col(into)["taken"], F.col(to_give).cast("int")
+    rows = mix.withColumn(to_give, F.explode(F.when(taken > 0, F.sequence(taken, F.lit(1), -size))))
     rest = F.get(F.split(F.ltrim("text", F.lit(SPACES)), f"[{SPACES}]+", left + 1), left)
     head = F.substr("text", F.lit(1), F.length("text") - F.length(rest))
     return rows.withColumn("text", F.when(left < size, head).otherwise(F.col("text"))).select(*documents.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.common import slices, stored
+from ledgerline.llm.common import free_name, slices, stored
 from ledgerline.llm.components import components
 from ledgerline.llm.hashing import word_hashes
 
@@ -344,10 +344,11 @@ def distinct_documents(documents: DataFrame, like: Likeness = Likeness()) -> Dat
     `text` one stays.
     """
     groups = stored(similar_documents(documents, like), "groups")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    kept = kept.select(F.col("doc_id").alias("_kept"), "_rows")
-    rows = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")))
-    once = rows.where("_rows = 1").select(*documents.columns)
-    if kept.where("_rows > 1").isEmpty():
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("copies"))
+    of, copies = free_name(documents, "_kept"), free_name(documents, "_copies")
+    kept = kept.select(F.col("doc_id").alias(of), F.col("copies").alias(copies))
+    rows = documents.join(kept, F.col("doc_id").eqNullSafe(F.col(of)))
+    once = rows.where(F.col(copies) == 1).select(*documents.columns)
+    if kept.where(F.col(copies) > 1).isEmpty():
         return once
-    return once.unionByName(rows.where("_rows > 1").dropDuplicates(["doc_id", "text"]).select(*documents.columns))
+    return once.unionByName(rows.where(F.col(copies) > 1).dropDuplicates(["doc_id", "text"]).select(*documents.columns))
