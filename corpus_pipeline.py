@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import mixing, quality_rules, queries, shingle_join
-from ledgerline.llm.common import stored
+from ledgerline.llm.common import free_name, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose nearest labelled neighbours are mostly of good quality."""
-    scored = queries.scored_documents(docs, queries.table(spark, folder, "labels"), "_quality")
-    return scored.where("_quality >= 0.5").select(*docs.columns)
+    score = free_name(docs, "_quality")
+    scored = queries.scored_documents(docs, queries.table(spark, folder, "labels"), score)
+    return scored.where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the text quality rules."""
-    return quality_rules.judge_text(docs, into="_rules").where(F.col("_rules.kept")).select(*docs.columns)
+    verdict = free_name(docs, "_rules")
+    return quality_rules.judge_text(docs, into=verdict).where(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
