@@ -25,7 +25,9 @@ KNOWN = ("AccountCreated", "AccountDebited", "AccountCredited")
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def log(request, spark, data_dir):
-    return tables.log(spark, str(data_dir / request.param)).cache()
+    rows = tables.log(spark, str(data_dir / request.param)).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
