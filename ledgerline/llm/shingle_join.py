@@ -37,6 +37,12 @@ class Likeness(NamedTuple):
         """How many first tokens are enough for this against sets that are no smaller."""
         return size + (-2 * self.percent * size) // (100 + self.percent) + 1
 
+    def possible(self, size: int, other_size: int, sketch: bytes, other: bytes) -> bool:
+        """Whether two sets can link by their sizes and sketches, which differ in no more bits than the sets in shingles."""
+        width = min(len(sketch), len(other))
+        differing = (_narrowed(sketch, width) ^ _narrowed(other, width)).bit_count()
+        return (100 + self.percent) * differing <= (100 - self.percent) * (size + other_size)
+
     def links(self, a: np.ndarray, b: np.ndarray) -> bool:
         common = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * common >= self.percent * (len(a) + len(b) - common)
@@ -65,12 +71,27 @@ def shingle_sets(texts: list[bytes | None], words: int = 5) -> list[np.ndarray]:
     return out
 
 
+def sketch_of(shingles: np.ndarray) -> bytes:
+    """Two to four bits a shingle: each tells whether an odd number of shingles fall on it."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype("i8"), minlength=bits) & 1
+    return np.packbits(odd.astype("?")).tobytes()
+
+
+def _narrowed(sketch: bytes, width: int) -> int:
+    """A sketch as if made with `width` bytes, as a number."""
+    out = 0
+    for start in range(0, len(sketch), width):
+        out ^= int.from_bytes(sketch[start:start + width])
+    return out
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxh3_64_intdigest(shingles.tobytes())).view("i8")))
 
 
 def _describe(documents: DataFrame, like: Likeness, hold: int = 2_000_000) -> DataFrame:
-    """A row per document (`doc_id`, `n_shingles`, `set_id`, `firsts`), and rows of `shingle` and `seen`.
+    """A row per document (`doc_id`, `n_shingles`, `set_id`, `firsts`, `sketch`), and rows of `shingle` and `seen`.
 
     The latter count shingles that many documents of a task share. What a task leaves out is rare
     in it, so every shingle that is common in the corpus is counted in most tasks.
@@ -79,18 +100,18 @@ def _describe(documents: DataFrame, like: Likeness, hold: int = 2_000_000) -> Da
         known: set[int] = set()
         held: list[np.ndarray] = []
 
-        def rows(doc_ids, sizes, set_ids, firsts, shingles, seen) -> pa.RecordBatch:
+        def rows(doc_ids, sizes, set_ids, firsts, sketches, shingles, seen) -> pa.RecordBatch:
             longs = pa.int64()
             return pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids, longs), pa.array(sizes, longs), pa.array(set_ids, longs), pa.array(firsts, pa.list_(longs)),
-                 pa.array(shingles, longs), pa.array(seen, longs)],
-                names=["doc_id", "n_shingles", "set_id", "firsts", "shingle", "seen"])
+                 pa.array(sketches, pa.binary()), pa.array(shingles, longs), pa.array(seen, longs)],
+                names=["doc_id", "n_shingles", "set_id", "firsts", "sketch", "shingle", "seen"])
 
         def common() -> Iterator[pa.RecordBatch]:
             shingles, seen = np.unique(np.concatenate(held), return_counts=True)
             often = seen >= max(3, len(held) // 1000)
             none = [None] * int(often.sum())
-            yield rows(none, none, none, none, shingles[often].view("i8"), seen[often])
+            yield rows(none, none, none, none, none, shingles[often].view("i8"), seen[often])
             held.clear()
 
         for batch in batches:
@@ -99,7 +120,7 @@ def _describe(documents: DataFrame, like: Likeness, hold: int = 2_000_000) -> Da
                 ids = [_set_id(s) if len(s) else None for s in sets]
                 firsts = [[int(_mixed(s, k).min().view("i8")) for k in range(FIRSTS)] if len(s) else None for s in sets]
                 none = [None] * len(sets)
-                yield rows(part.column("doc_id"), [len(s) for s in sets], ids, firsts, none, none)
+                yield rows(part.column("doc_id"), [len(s) for s in sets], ids, firsts, [sketch_of(s) if len(s) else None for s in sets], none, none)
                 for own, shingles in zip(ids, sets):
                     if own is not None and own not in known:
                         known.add(own)
@@ -111,7 +132,7 @@ def _describe(documents: DataFrame, like: Likeness, hold: int = 2_000_000) -> Da
             yield from common()
 
     return _texts(documents).mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id long, firsts array<long>, shingle long, seen long")
+        describe, "doc_id long, n_shingles long, set_id long, firsts array<long>, sketch binary, shingle long, seen long")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -197,6 +218,19 @@ def _prefixes(documents: DataFrame, like: Likeness, common: np.ndarray, levels:
             .groupBy("order_id", "part").applyInArrow(shared_tokens, "order_id int, token long, set_id long, size long, short boolean"))
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs `a`, `b` of set ids that their sketches don't refute. No pair that links is lost."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            described = zip(*(batch.column(name).to_pylist() for name in ("size", "other_size", "sketch", "other")))
+            yield batch.select(["a", "b"]).filter(pa.array([like.possible(*both) for both in described], pa.bool_()))
+
+    pairs = stored(pairs.select("a", "b"), "candidates")
+    return (pairs.join(sets.select(F.col("set_id").alias("a"), "size", "sketch"), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("size").alias("other_size"), F.col("sketch").alias("other")), "b")
+            .mapInArrow(check, "a long, b long"))
+
+
 def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, like: Likeness, most_sent: int = 1_000_000,
              most_bytes: int = 6 << 20) -> DataFrame:
     """The pairs `a`, `b` of set ids that really link, by their whole texts, which travel compressed."""
@@ -274,7 +308,8 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     2. Sets whose first token agrees under several orders are compared with a few leaders, so a
        group of near copies costs a few pairs a member, not one for each two of them.
     3. Any two similar sets share a token of their prefixes under every order. Pairs of sets that
-       aren't grouped yet and pass this filter under all orders are compared by their whole texts.
+       aren't grouped yet and pass this filter under all orders are compared by sketches of a few bits a
+       shingle, which refute most, and the rest by their whole texts.
 
     The list of common shingles, at most `most_common`, only steers the orders; what it lacks costs
     time, not links. Needs `doc_id` and `text`; other columns are left out. Words are parted by ASCII
@@ -282,10 +317,10 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     and blank texts have none and link with nothing. Repeated rows stay, each with its row.
     """
     facts = stored(_describe(documents, like), "shingle-facts")
-    rows = facts.where("shingle is null").select("doc_id", "n_shingles", "set_id", "firsts")
+    rows = facts.where("shingle is null").select("doc_id", "n_shingles", "set_id", "firsts", "sketch")
     sets = stored(rows.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.coalesce("doc_id", F.lit(-2 ** 63))).alias("holder"), F.min("doc_id").alias("doc_id"),
-        F.first("n_shingles").alias("size"), F.first("firsts").alias("firsts")), "shingle-sets")
+        F.first("n_shingles").alias("size"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch")), "shingle-sets")
     alike = lambda a, b: 100 * F.least(a, b) >= like.percent * F.greatest(a, b)
 
     links, groups = None, None
@@ -325,7 +360,7 @@ def similar_documents(documents: DataFrame, like: Likeness = Likeness(), most_co
     candidates = sharing(0)
     for order_id in range(1, ORDERS):
         candidates = candidates.join(sharing(order_id), ["a", "b"])
-    found = _similar(candidates, documents, sets, like)
+    found = _similar(_possible(candidates, sets, like), documents, sets, like)
     if not found.isEmpty():
         groups = components(links.unionByName(found))
 

@@ -129,6 +129,37 @@ def test_near_duplicates_equal_brute_force(documents, empty, monkeypatch, most_b
         assert shingle_join.similar_documents(empty).count() == 0
 
 
+def test_texts_just_under_the_limit_are_refuted_without_comparing_them(spark, monkeypatch):
+    rng, words, texts = random.Random(5), [f"w{i}" for i in range(200)], []
+    for copy in range(40):  # any two share about 66 % of their shingles
+        parts = list(words)
+        for k in range(4):
+            parts[50 * k + rng.randint(5, 44)] = f"own{copy}-{k}"
+        texts.append((copy, " ".join(parts)))
+    compared, similar = [], shingle_join._similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "_similar", counted)
+    groups = shingle_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert set(map(tuple, groups)) == components([text for _, text in texts])
+    assert compared[-1] < 100  # of 780 pairs
+
+
+def test_sketches_refute_no_sets_that_link():
+    rng, like = np.random.default_rng(3), shingle_join.Likeness()
+    for size in (1, 4, 40, 63, 64, 65, 500, 2000):
+        one = np.unique(rng.integers(0, 1 << 63, size, "u8"))
+        for lost, added in ((0, 0), (size // 4, 0), (0, size // 3), (size // 8, size // 8), (size // 7, size // 7)):
+            other = np.union1d(one[lost:], rng.integers(0, 1 << 63, added, "u8"))
+            sketches = shingle_join.sketch_of(one), shingle_join.sketch_of(other)
+            assert like.possible(len(one), len(other), *sketches) or not like.links(one, other)
+        far = np.unique(rng.integers(0, 1 << 63, size, "u8"))
+        assert size < 40 or not like.possible(size, size, shingle_join.sketch_of(one), shingle_join.sketch_of(far))
+
+
 def test_mix_meets_every_budget(documents, empty):
     mix = mixing.mix_sources(documents).select("doc_id", "source", "mix.*")
     rows = mix.toPandas()
